@@ -62,3 +62,13 @@ def format_double(c: Column) -> Column:
         F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""),
         r"\.$", ".0")
     return F.when(plain.contains("E"), via_decimal).otherwise(plain)
+
+
+def _sql_literal(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+#: The NA tokens as an SQL list, for reference queries in SQL.
+NA_SQL = "(" + ", ".join(_sql_literal(t) for t in NA_TOKENS) + ")"
+#: SQL (RE2) pattern of Unicode white space at either end of a text.
+OUTER_WS_SQL = r"'^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$'"

@@ -168,9 +168,11 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
             out.append(typed[name].alias(name))
     fail_col = (F.filter(F.array(*failures), lambda s: s.isNotNull()) if failures
                 else F.array().cast(FAILURE_TYPE))
-    raw_cols = [F.col(c).cast("string").alias(f"_raw__{c}") for c in raw.columns
-                if c != "packet_id"]
-    result = df.select(*out, fail_col.alias(FAILURES), F.struct(*raw_cols).alias("_raw"))
+    raw_cols = [F.col(c).cast("string").alias(c) for c in raw.columns if c != "packet_id"]
+    failures_c = fail_col.alias(FAILURES)
+    # Raw cells are kept for rejected rows only, so good rows stay narrow.
+    raw_c = F.when(F.size(fail_col) > 0, F.struct(*raw_cols)).alias("_raw")
+    result = df.select(*out, failures_c, raw_c)
     return result, plan.output
 
 

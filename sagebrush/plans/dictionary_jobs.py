@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sagebrush.functions.text import OUTER_WS_SQL
 from sagebrush.operators import dictionary as D
 from sagebrush.zone import SURVEY_TABLES, RawZone
 
@@ -38,3 +39,38 @@ def schema_drift(spark: SparkSession, root: str, version: str = D.CURRENT_VERSIO
     return (declared.exceptAll(delivered).distinct().withColumn("side", F.lit("dictionary_only"))
             .unionByName(delivered.exceptAll(declared).distinct()
                          .withColumn("side", F.lit("stored_only"))))
+
+
+# Reference SQL (DuckDB) over the raw-zone tables, used to test the jobs above.
+
+def _clean_sql(c: str) -> str:
+    return f"""regexp_replace(replace("{c}", chr(160), ''), {OUTER_WS_SQL}, '', 'g')"""
+
+
+CLEAN_WHITESPACE_SQL = f"""
+SELECT Version, row_no, {_clean_sql('Table')} AS "Table", {_clean_sql('Field')} AS Field,
+       {_clean_sql('DataType')} AS DataType, Length, {_clean_sql('Uploaded')} AS Uploaded
+FROM dictionary_rows
+"""
+
+DICTIONARY_FIELDS_SQL = f"""
+WITH c AS ({CLEAN_WHITESPACE_SQL}),
+g AS (SELECT Version, "Table", Field, min(row_no) AS first_row,
+             arg_max_null(DataType, row_no) AS DataType, arg_max_null(Length, row_no) AS Length
+      FROM c GROUP BY Version, "Table", Field)
+SELECT Version, "Table", Field,
+       CAST(row_number() OVER (PARTITION BY Version, "Table" ORDER BY first_row) AS INTEGER) AS position,
+       DataType, CAST(Length AS BIGINT) AS Length
+FROM g
+"""
+
+DICTIONARY_VERSION_DIFF_SQL = f"""
+WITH f AS ({DICTIONARY_FIELDS_SQL}),
+a AS (SELECT "Table", Field, lower(DataType) AS t, Length AS l FROM f WHERE Version = '2022.1'),
+b AS (SELECT "Table", Field, lower(DataType) AS t, Length AS l FROM f WHERE Version = '2023.1')
+SELECT coalesce(a."Table", b."Table") AS table_name, coalesce(a.Field, b.Field) AS field,
+       CASE WHEN a.Field IS NULL THEN 'added' WHEN b.Field IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.t AS old_type, b.t AS new_type, a.l AS old_length, b.l AS new_length
+FROM a FULL OUTER JOIN b ON a."Table" = b."Table" AND a.Field = b.Field
+WHERE a.Field IS NULL OR b.Field IS NULL OR a.t IS DISTINCT FROM b.t OR a.l IS DISTINCT FROM b.l
+"""
