@@ -213,3 +213,100 @@ def check_bounds(spark: SparkSession, root: str, loaded_on: dt.date = DEFAULT_LO
         (c, "width", n, None) for c, n in ENRICHMENT_WIDTHS.items()]
     tables["geoIndicators"] = (enrich_loaded_indicators(load), limits)
     return bounds_of(tables)
+
+
+# Reference SQL (DuckDB) over the raw-zone tables, used to test the jobs above.
+# Containment is tested by brute force: every point against every edge of
+# every polygon of a layer, with the same even-odd and boundary rules.
+
+def _edges_sql(layer: str) -> str:
+    return f"""SELECT polygon_id, ring[i].x AS x1, ring[i].y AS y1,
+                      ring[i % len(ring) + 1].x AS x2, ring[i % len(ring) + 1].y AS y2
+               FROM (SELECT polygon_id, ring, generate_subscripts(ring, 1) AS i
+                     FROM (SELECT polygon_id, unnest(rings) AS ring FROM {layer}))"""
+
+
+def _inside_sql(points: str, layer: str) -> str:
+    cross = "((e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1))"
+    return f"""SELECT p.x, p.y, e.polygon_id FROM (SELECT DISTINCT x, y FROM ({points})) p, ({_edges_sql(layer)}) e
+        GROUP BY p.x, p.y, e.polygon_id
+        HAVING sum(CASE WHEN (e.y1 > p.y) <> (e.y2 > p.y) AND {cross} <> 0
+                        AND ({cross} > 0) = (e.y2 > e.y1) THEN 1 ELSE 0 END) % 2 = 1
+           AND NOT bool_or({cross} = 0 AND p.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                           AND p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"""
+
+
+_HEADER_POINTS_SQL = """SELECT DISTINCT PrimaryKey, Longitude_NAD83 AS x, Latitude_NAD83 AS y FROM plot_headers
+    WHERE PrimaryKey IS NOT NULL AND Longitude_NAD83 IS NOT NULL AND Latitude_NAD83 IS NOT NULL"""
+
+POINT_IN_POLYGON_SQL = " UNION ALL ".join(
+    f"""SELECT p.PrimaryKey, p.x, p.y, '{label}' AS layer, i.polygon_id
+        FROM ({_HEADER_POINTS_SQL}) p JOIN ({_inside_sql(_HEADER_POINTS_SQL, table)}) i USING (x, y)"""
+    for label, table in [("state", "state_areas"), ("mlra", "mlra_areas"), ("ecoregion", "eco_regions")])
+
+_PLOT_POINTS_SQL = """SELECT packet_id, PrimaryKey, min({'x': Longitude_NAD83, 'y': Latitude_NAD83}) AS p
+    FROM plot_headers WHERE PrimaryKey IS NOT NULL AND Longitude_NAD83 IS NOT NULL AND Latitude_NAD83 IS NOT NULL
+    GROUP BY packet_id, PrimaryKey"""
+
+_PLOTS_SQL = f"""SELECT i.packet_id, i.PrimaryKey, pp.p.x AS x, pp.p.y AS y
+    FROM (SELECT DISTINCT packet_id, PrimaryKey FROM indicator_rows WHERE PrimaryKey IS NOT NULL) i
+    LEFT JOIN ({_PLOT_POINTS_SQL}) pp USING (packet_id, PrimaryKey)"""
+
+
+def _first_sql(points: str, table: str, attrs: list[str]) -> str:
+    cols = ", ".join(f"l.{a}" for a in attrs)
+    return f"""SELECT f.x, f.y, {cols} FROM (SELECT x, y, min(polygon_id) AS polygon_id
+               FROM ({_inside_sql(points, table)}) GROUP BY x, y) f JOIN {table} l USING (polygon_id)"""
+
+
+def _enrich_sql(table: str, attrs: list[str], names: list[str]) -> str:
+    cols = ", ".join(f"f.{a} AS {n}" for a, n in zip(attrs, names))
+    return f"""SELECT p.packet_id, p.PrimaryKey, {cols} FROM ({_PLOTS_SQL}) p
+               LEFT JOIN ({_first_sql(_PLOTS_SQL, table, attrs)}) f ON p.x = f.x AND p.y = f.y"""
+
+
+ENRICH_MLRA_SQL = _enrich_sql("mlra_areas", ["mlra_name", "mlrarsym"], ["mlra_name", "mlrarsym"])
+ENRICH_ECOREGION_SQL = _enrich_sql("eco_regions", *[["na_l1name", "na_l2name", "us_l3name", "us_l4name"]] * 2)
+ENRICH_STATE_SQL = _enrich_sql("state_areas", ["stusps"], ["State"])
+
+
+def _raster_sql(plots: str) -> str:
+    xd = "CAST(CAST(x AS VARCHAR) AS DECIMAL(38,18))"
+    yd = "CAST(CAST(y AS VARCHAR) AS DECIMAL(38,18))"
+    return f"""WITH p AS (SELECT *, CAST(floor(({xd} + 125) * 20) AS BIGINT) AS c0,
+                                    CAST(floor((49 - {yd}) * 20) AS BIGINT) AS r0 FROM ({plots})),
+               q AS (SELECT *, CASE WHEN c0 BETWEEN 0 AND 479 AND r0 BETWEEN 0 AND 359 THEN CAST(r0 AS INTEGER) END AS "row",
+                               CASE WHEN c0 BETWEEN 0 AND 479 AND r0 BETWEEN 0 AND 359 THEN CAST(c0 AS INTEGER) END AS col
+                     FROM p)
+               SELECT q.packet_id, q.PrimaryKey, q."row", q.col, px.value AS modis_val
+               FROM q LEFT JOIN landcover_pixels px ON px."row" = q."row" AND px.col = q.col"""
+
+
+RASTER_SAMPLE_SQL = _raster_sql(_PLOTS_SQL)
+
+LANDCOVER_LOOKUP_SQL = f"""SELECT s.PrimaryKey, c.Name FROM ({RASTER_SAMPLE_SQL}) s
+    JOIN landcover_classes c ON s.modis_val = c.Value"""
+
+UPDATE_FROM_SQL = """SELECT i.*, e.Elevation FROM indicator_rows i LEFT JOIN
+    (SELECT packet_id, PrimaryKey, max(Elevation) AS Elevation FROM plot_headers
+     WHERE PrimaryKey IS NOT NULL GROUP BY ALL) e USING (packet_id, PrimaryKey)"""
+
+
+def _enrich_indicators_sql() -> str:
+    from sagebrush.plans.checks import _loaded_sql
+    from sagebrush.plans.cleaning import ASSEMBLE_INDICATORS_SQL
+    rows = f"""SELECT r.* EXCLUDE (DateLoadedInDb), pp.p.x AS x, pp.p.y AS y
+               FROM ({_loaded_sql(ASSEMBLE_INDICATORS_SQL)}) r
+               LEFT JOIN ({_PLOT_POINTS_SQL}) pp USING (packet_id, PrimaryKey)"""
+    layers = [("mlra_areas", ["mlra_name", "mlrarsym"], ["mlra_name", "mlrarsym"]),
+              ("eco_regions", ["na_l1name", "na_l2name", "us_l3name", "us_l4name"],
+               ["na_l1name", "na_l2name", "us_l3name", "us_l4name"]),
+              ("state_areas", ["stusps"], ["State"])]
+    sel = ", ".join(f"f{k}.{a} AS {n}" for k, (_, attrs, names) in enumerate(layers)
+                    for a, n in zip(attrs, names))
+    joins = " ".join(f"LEFT JOIN ({_first_sql(rows, t, attrs)}) f{k} ON r.x = f{k}.x AND r.y = f{k}.y"
+                     for k, (t, attrs, _) in enumerate(layers))
+    return f"SELECT r.* EXCLUDE (x, y), {sel} FROM ({rows}) r {joins}"
+
+
+ENRICH_INDICATORS_SQL = _enrich_indicators_sql()
