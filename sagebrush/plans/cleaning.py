@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from sagebrush.functions import bits
 from sagebrush.functions.casts import cast_cell, to_date
 from sagebrush.functions import geometry
-from sagebrush.functions.text import NA_SQL, OUTER_WS_SQL, na_to_null, strip_control
+from sagebrush.functions.text import na_to_null, strip_control
 from sagebrush.operators import assemble as A
 from sagebrush.operators.dictionary import CURRENT_VERSION, table_specs
+from sagebrush.plans.cell_sql import (TYPED_SQL, HEADERS_TYPED, INDICATORS_TYPED, LPI_TYPED,
+                                      SOIL_TYPED, bigint, bit, bit_flags, date, double,
+                                      failed, PROJECT_KEYS)
 from sagebrush.plans.load import SurveyLoad
 from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON
 from sagebrush.session import scratch_path
@@ -250,140 +253,15 @@ def schema_describe(spark: SparkSession, root: str,
 
 
 # Reference SQL (DuckDB) over the raw-zone tables, used to test the jobs above.
-# The helpers below spell the cell rules in SQL: NA tokens, outer white
-# space, number and date casts, and the per-packet bit rule.
-
-def _na(c: str) -> str:
-    return f"(CASE WHEN {c} IN {NA_SQL} THEN NULL ELSE {c} END)"
-
-
-def _trim(c: str) -> str:
-    return f"regexp_replace({c}, {OUTER_WS_SQL}, '', 'g')"
-
-
-_NUM = r"'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'"
-
-
-def _double(c: str) -> str:
-    t = _trim(_na(c))
-    return f"(CASE WHEN regexp_full_match({t}, {_NUM}) THEN TRY_CAST({t} AS DOUBLE) END)"
-
-
-def _bigint(c: str) -> str:
-    t = _trim(_na(c))
-    d = f"TRY_CAST({t} AS DOUBLE)"
-    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?\\d+') THEN TRY_CAST({t} AS BIGINT) "
-            f"WHEN regexp_full_match({t}, {_NUM}) AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)")
-
-
-def _date(c: str) -> str:
-    t = _trim(_na(c))
-    return (f"(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
-            f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
-            f"THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE) "
-            f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END)")
-
-
-def _failed(raw: str, value: str) -> str:
-    return f"({_na(raw)} IS NOT NULL AND {value} IS NULL)"
-
-
-def _bit_flags(table: str, fields: list[str]) -> str:
-    cols = ", ".join(
-        f"coalesce(bool_or({_na(f)} IN ('TRUE','FALSE')), false) AS tf_{f}, "
-        f"coalesce(bool_or({_na(f)} IN ('Y','N')), false) AS yn_{f}, "
-        f"coalesce(bool_or({_na(f)} = '0'), false) AS z_{f}" for f in fields)
-    return f"SELECT packet_id, {cols} FROM {table} GROUP BY packet_id"
-
-
-def _bit(f: str) -> str:
-    v = _na(f)
-    return (f"(CASE WHEN {v} IS NULL THEN NULL "
-            f"WHEN (tf_{f} OR yn_{f}) AND z_{f} AND contains({v}, '0') THEN 0 "
-            f"WHEN tf_{f} AND contains({v}, 'TRUE') THEN 1 WHEN tf_{f} AND contains({v}, 'FALSE') THEN 0 "
-            f"WHEN NOT tf_{f} AND yn_{f} AND contains({v}, 'Y') THEN 1 "
-            f"WHEN NOT tf_{f} AND yn_{f} AND contains({v}, 'N') THEN 0 "
-            f"WHEN {v} = '1' THEN 1 WHEN {v} = '0' THEN 0 END)::INTEGER")
-
-
-_PROJECT_KEYS = ("SELECT packet_id, arg_min_null(project_key, row_no) AS project_key "
-                 "FROM project_sheets GROUP BY packet_id")
-_LOADED_ON_SQL = f"DATE '{DEFAULT_LOADED_ON.isoformat()}'"
-
-# Typed rows per survey table: (select list of output columns, failure checks).
-_LPI_TYPED = f"""
-SELECT l.packet_id, {_na('PrimaryKey')} AS PrimaryKey, pk.project_key AS ProjectKey,
-       {_na('LineKey')} AS LineKey, {_na('RecKey')} AS RecKey, {_double('PointLoc')} AS PointLoc,
-       {_bigint('PointNbr')} AS PointNbr, {_na('TopCanopy')} AS TopCanopy, {_na('Lower1')} AS Lower1,
-       {_na('Lower2')} AS Lower2, {_na('SoilSurface')} AS SoilSurface,
-       {_double('HeightWoody')} AS HeightWoody, {_double('HeightHerbaceous')} AS HeightHerbaceous,
-       {_bit('ChkboxTop')} AS ChkboxTop, {_bit('ShowCheckbox')} AS ShowCheckbox,
-       {_LOADED_ON_SQL} AS DateLoadedInDb,
-       list_filter([
-         CASE WHEN {_failed('PointLoc', _double('PointLoc'))} THEN {{'field': 'PointLoc', 'raw_value': PointLoc, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('PointNbr', _bigint('PointNbr'))} THEN {{'field': 'PointNbr', 'raw_value': PointNbr, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('HeightWoody', _double('HeightWoody'))} THEN {{'field': 'HeightWoody', 'raw_value': HeightWoody, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('HeightHerbaceous', _double('HeightHerbaceous'))} THEN {{'field': 'HeightHerbaceous', 'raw_value': HeightHerbaceous, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('ChkboxTop', _bit('ChkboxTop'))} THEN {{'field': 'ChkboxTop', 'raw_value': ChkboxTop, 'reason': 'bit'}} END,
-         CASE WHEN {_failed('ShowCheckbox', _bit('ShowCheckbox'))} THEN {{'field': 'ShowCheckbox', 'raw_value': ShowCheckbox, 'reason': 'bit'}} END,
-         CASE WHEN {_failed('DateLoadedInDb', _date('DateLoadedInDb'))} THEN {{'field': 'DateLoadedInDb', 'raw_value': DateLoadedInDb, 'reason': 'cast'}} END
-       ], lambda x: x IS NOT NULL) AS failures
-FROM lpi_points l
-LEFT JOIN ({_PROJECT_KEYS}) pk USING (packet_id)
-LEFT JOIN ({_bit_flags('lpi_points', ['ChkboxTop', 'ShowCheckbox'])}) f USING (packet_id)
-"""
-
-_SOIL_TYPED = f"""
-SELECT s.packet_id, {_na('PrimaryKey')} AS PrimaryKey, {_na('RecKey')} AS RecKey,
-       {_bigint('Position')} AS Position, {_bigint('Line')} AS Line, {_na('Veg')} AS Veg,
-       {_bigint('Rating')} AS Rating, {_bit('Hydro')} AS Hydro, {_na('Notes')} AS Notes,
-       {_LOADED_ON_SQL} AS DateLoadedInDb,
-       list_filter([
-         CASE WHEN {_failed('Position', _bigint('Position'))} THEN {{'field': 'Position', 'raw_value': Position, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('Line', _bigint('Line'))} THEN {{'field': 'Line', 'raw_value': Line, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('Rating', _bigint('Rating'))} THEN {{'field': 'Rating', 'raw_value': Rating, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('Hydro', _bit('Hydro'))} THEN {{'field': 'Hydro', 'raw_value': Hydro, 'reason': 'bit'}} END
-       ], lambda x: x IS NOT NULL) AS failures
-FROM soil_stability s
-LEFT JOIN ({_bit_flags('soil_stability', ['Hydro'])}) f USING (packet_id)
-"""
-
-_INDICATORS_TYPED = f"""
-SELECT packet_id, {_na('PrimaryKey')} AS PrimaryKey, {_date('DateVisited')} AS DateVisited,
-       BareSoilCover, TotalFoliarCover, GapCover_200_plus, Hgt_Woody_Avg, Hgt_Herbaceous_Avg,
-       SpeciesRichness, {_LOADED_ON_SQL} AS DateLoadedInDb,
-       list_filter([
-         CASE WHEN {_failed('DateVisited', _date('DateVisited'))} THEN {{'field': 'DateVisited', 'raw_value': DateVisited, 'reason': 'cast'}} END
-       ], lambda x: x IS NOT NULL) AS failures
-FROM indicator_rows
-"""
-
-_HEADERS_TYPED = f"""
-SELECT h.packet_id, {_na('PrimaryKey')} AS PrimaryKey, {_na('PlotID')} AS PlotID,
-       pk.project_key AS ProjectKey, {_na('EcologicalSiteId')} AS EcologicalSiteID,
-       Longitude_NAD83, Latitude_NAD83, Elevation, {_date('DateVisited')} AS DateVisited,
-       {_LOADED_ON_SQL} AS DateLoadedInDb, {_na('Notes')} AS Notes,
-       CASE WHEN Longitude_NAD83 IS NOT NULL AND Latitude_NAD83 IS NOT NULL
-            THEN {{'x': Longitude_NAD83, 'y': Latitude_NAD83, 'srid': 4326::INTEGER}} END AS point,
-       list_filter([
-         CASE WHEN {_failed('DateVisited', _date('DateVisited'))} THEN {{'field': 'DateVisited', 'raw_value': DateVisited, 'reason': 'cast'}} END,
-         CASE WHEN {_failed('DateLoadedInDb', _date('DateLoadedInDb'))} THEN {{'field': 'DateLoadedInDb', 'raw_value': DateLoadedInDb, 'reason': 'cast'}} END
-       ], lambda x: x IS NOT NULL) AS failures
-FROM plot_headers h LEFT JOIN ({_PROJECT_KEYS}) pk USING (packet_id)
-"""
-
-TYPED_SQL = {"dataHeader": _HEADERS_TYPED, "dataLPI": _LPI_TYPED,
-             "dataSoilStability": _SOIL_TYPED, "geoIndicators": _INDICATORS_TYPED}
-
 
 def _assembled_sql(typed: str) -> str:
     return f"SELECT DISTINCT * EXCLUDE (failures) FROM ({typed}) WHERE len(failures) = 0"
 
 
-ASSEMBLE_HEADERS_SQL = _assembled_sql(_HEADERS_TYPED)
-ASSEMBLE_LPI_SQL = _assembled_sql(_LPI_TYPED)
-ASSEMBLE_SOIL_STABILITY_SQL = _assembled_sql(_SOIL_TYPED)
-ASSEMBLE_INDICATORS_SQL = _assembled_sql(_INDICATORS_TYPED)
+ASSEMBLE_HEADERS_SQL = _assembled_sql(HEADERS_TYPED)
+ASSEMBLE_LPI_SQL = _assembled_sql(LPI_TYPED)
+ASSEMBLE_SOIL_STABILITY_SQL = _assembled_sql(SOIL_TYPED)
+ASSEMBLE_INDICATORS_SQL = _assembled_sql(INDICATORS_TYPED)
 
 REJECT_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, packet_id, f.field AS field, f.raw_value AS raw_value,
@@ -392,20 +270,20 @@ REJECT_REPORT_SQL = " UNION ALL ".join(
         GROUP BY ALL""" for t, sql in TYPED_SQL.items())
 
 CAST_DECLARED_SQL = f"""
-SELECT packet_id, PrimaryKey, LineKey, {_double('PointLoc')} AS PointLoc, {_bigint('PointNbr')} AS PointNbr,
-       {_double('HeightWoody')} AS HeightWoody, {_double('HeightHerbaceous')} AS HeightHerbaceous,
+SELECT packet_id, PrimaryKey, LineKey, {double('PointLoc')} AS PointLoc, {bigint('PointNbr')} AS PointNbr,
+       {double('HeightWoody')} AS HeightWoody, {double('HeightHerbaceous')} AS HeightHerbaceous,
        list_filter([
-         CASE WHEN {_failed('PointLoc', _double('PointLoc'))} THEN 'PointLoc' END,
-         CASE WHEN {_failed('PointNbr', _bigint('PointNbr'))} THEN 'PointNbr' END,
-         CASE WHEN {_failed('HeightWoody', _double('HeightWoody'))} THEN 'HeightWoody' END,
-         CASE WHEN {_failed('HeightHerbaceous', _double('HeightHerbaceous'))} THEN 'HeightHerbaceous' END
+         CASE WHEN {failed('PointLoc', double('PointLoc'))} THEN 'PointLoc' END,
+         CASE WHEN {failed('PointNbr', bigint('PointNbr'))} THEN 'PointNbr' END,
+         CASE WHEN {failed('HeightWoody', double('HeightWoody'))} THEN 'HeightWoody' END,
+         CASE WHEN {failed('HeightHerbaceous', double('HeightHerbaceous'))} THEN 'HeightHerbaceous' END
        ], lambda x: x IS NOT NULL) AS rejected
 FROM lpi_points
 """
 
 PARSE_DATES_SQL = f"""
-SELECT packet_id, PrimaryKey, DateVisited AS raw, {_date('DateVisited')} AS DateVisited,
-       {_failed('DateVisited', _date('DateVisited'))} AS failed
+SELECT packet_id, PrimaryKey, DateVisited AS raw, {date('DateVisited')} AS DateVisited,
+       {failed('DateVisited', date('DateVisited'))} AS failed
 FROM plot_headers
 """
 
@@ -452,7 +330,7 @@ FROM plot_headers WHERE wkb_geometry IS NOT NULL
 BIT_VOCABULARY_SQL = " UNION ALL ".join(
     f"""SELECT packet_id, '{t}' AS table_name, '{f}' AS field, tf_{f} AS has_true_false,
                yn_{f} AS has_yes_no, z_{f} AS has_zero
-        FROM ({_bit_flags(src, [f])})"""
+        FROM ({bit_flags(src, [f])})"""
     for t, src, f in [("dataLPI", "lpi_points", "ChkboxTop"), ("dataLPI", "lpi_points", "ShowCheckbox"),
                       ("dataSoilStability", "soil_stability", "Hydro")])
 
@@ -460,8 +338,8 @@ BIT_VOCABULARY_SQL = " UNION ALL ".join(
 def _bit_rows(t: str, src: str, f: str, which: str) -> str:
     cond = f"tf_{f}" if which == "tf" else f"NOT tf_{f} AND yn_{f}"
     return (f"SELECT '{t}' AS table_name, packet_id, PrimaryKey, '{f}' AS field, {f} AS raw, "
-            f"{_bit(f)} AS value, {_failed(f, _bit(f))} AS rejected "
-            f"FROM {src} JOIN ({_bit_flags(src, [f])}) USING (packet_id) WHERE {cond}")
+            f"{bit(f)} AS value, {failed(f, bit(f))} AS rejected "
+            f"FROM {src} JOIN ({bit_flags(src, [f])}) USING (packet_id) WHERE {cond}")
 
 
 BIT_TRUE_FALSE_SQL = ("SELECT * EXCLUDE (table_name) FROM (" + " UNION ALL ".join(
@@ -475,6 +353,11 @@ BIT_YES_NO_SQL = " UNION ALL ".join(
 STAMP_PROJECT_KEY_SQL = f"""
 SELECT packet_id, any_value(pk.project_key) AS project_key, count(*) AS rows,
        count(*) FILTER (WHERE ProjectKey IS DISTINCT FROM pk.project_key) AS rows_changed
-FROM lpi_points LEFT JOIN ({_PROJECT_KEYS}) pk USING (packet_id)
+FROM lpi_points LEFT JOIN ({PROJECT_KEYS}) pk USING (packet_id)
 GROUP BY packet_id
 """
+
+STAMP_LOAD_TIME_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, 1::BIGINT AS distinct_stamps, "
+    f"date_trunc('second', TIMESTAMP '{DEFAULT_LOADED_AT}') AS stamp FROM {src}"
+    for t, src in SURVEY_TABLES.items())

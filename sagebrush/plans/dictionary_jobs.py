@@ -74,3 +74,17 @@ SELECT coalesce(a."Table", b."Table") AS table_name, coalesce(a.Field, b.Field)
 FROM a FULL OUTER JOIN b ON a."Table" = b."Table" AND a.Field = b.Field
 WHERE a.Field IS NULL OR b.Field IS NULL OR a.t IS DISTINCT FROM b.t OR a.l IS DISTINCT FROM b.l
 """
+
+SCHEMA_DRIFT_SQL = f"""
+WITH d AS (SELECT "Table" AS t, Field AS f FROM ({DICTIONARY_FIELDS_SQL})
+           WHERE Version = '2023.1' AND "Table" IN ('dataHeader', 'dataLPI', 'dataSoilStability', 'geoIndicators')),
+s AS (SELECT CASE table_name WHEN 'plot_headers' THEN 'dataHeader' WHEN 'lpi_points' THEN 'dataLPI'
+                             WHEN 'soil_stability' THEN 'dataSoilStability' ELSE 'geoIndicators' END AS t,
+             column_name AS f
+      FROM information_schema.columns
+      WHERE table_name IN ('plot_headers', 'lpi_points', 'soil_stability', 'indicator_rows')
+        AND column_name <> 'packet_id')
+SELECT t AS table_name, f AS field, 'dictionary_only' AS side FROM (SELECT * FROM d EXCEPT SELECT * FROM s)
+UNION ALL
+SELECT t, f, 'stored_only' FROM (SELECT * FROM s EXCEPT SELECT * FROM d)
+"""

@@ -310,3 +310,38 @@ def _enrich_indicators_sql() -> str:
 
 
 ENRICH_INDICATORS_SQL = _enrich_indicators_sql()
+
+
+def _check_bounds_sql() -> str:
+    from sagebrush.plans.cleaning import (ASSEMBLE_HEADERS_SQL, ASSEMBLE_LPI_SQL,
+                                          ASSEMBLE_SOIL_STABILITY_SQL)
+    from sagebrush.plans.dictionary_jobs import DICTIONARY_FIELDS_SQL
+
+    def cells(name: str, sql: str, exclude: str) -> str:
+        return f"""SELECT '{name}' AS table_name, field, val FROM (UNPIVOT (
+                     SELECT COLUMNS(* EXCLUDE ({exclude}))::VARCHAR FROM ({sql}))
+                   ON COLUMNS(*) INTO NAME field VALUE val)"""
+
+    widths = ", ".join(f"('{c}', {n})" for c, n in ENRICHMENT_WIDTHS.items())
+    return f"""
+    WITH d AS (SELECT "Table", Field, lower(DataType) AS dt, Length FROM ({DICTIONARY_FIELDS_SQL})
+               WHERE Version = '2023.1'),
+    limits AS (
+      SELECT "Table" AS table_name, Field AS field, 'width' AS kind, Length AS lim, NULL::BIGINT AS lo
+      FROM d WHERE Length IS NOT NULL AND dt IN ('text', 'varchar')
+      UNION ALL SELECT "Table", Field, 'range', 32767, -32768 FROM d WHERE dt = 'smallint'
+      UNION ALL SELECT "Table", Field, 'range', 2147483647, -2147483648 FROM d WHERE dt = 'integer'
+      UNION ALL SELECT 'geoIndicators', c, 'width', n, NULL FROM (VALUES {widths}) v(c, n)),
+    cells AS (
+      {cells('dataHeader', ASSEMBLE_HEADERS_SQL, 'packet_id, point')} UNION ALL
+      {cells('dataLPI', ASSEMBLE_LPI_SQL, 'packet_id')} UNION ALL
+      {cells('dataSoilStability', ASSEMBLE_SOIL_STABILITY_SQL, 'packet_id')} UNION ALL
+      {cells('geoIndicators', ENRICH_INDICATORS_SQL, 'packet_id')})
+    SELECT table_name, field, CAST(lim AS BIGINT) AS "limit", count(*) AS violations
+    FROM cells JOIN limits USING (table_name, field)
+    WHERE val IS NOT NULL AND ((kind = 'width' AND length(val) > lim)
+          OR (kind = 'range' AND (CAST(val AS BIGINT) > lim OR CAST(val AS BIGINT) < lo)))
+    GROUP BY ALL"""
+
+
+CHECK_BOUNDS_SQL = _check_bounds_sql()

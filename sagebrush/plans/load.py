@@ -231,3 +231,42 @@ def load_packets(spark, root: str, loaded_on: dt.date | None = None,
     from sagebrush.session import scratch_path
     load = SurveyLoad(RawZone(spark, root), loaded_on or DEFAULT_LOADED_ON)
     return run_load(load, target or scratch_path(spark, "load"), loaded_at or DEFAULT_LOADED_AT)
+
+
+# Reference SQL (DuckDB) of the load report, used to test the job above.
+
+def _report_sql(table: str, typed: str, columns: str) -> str:
+    if table == HEADER:
+        orphan = "PrimaryKey IS NULL"
+    else:
+        orphan = ("NOT EXISTS (SELECT 1 FROM plot_headers h WHERE h.packet_id = g.packet_id "
+                  "AND h.PrimaryKey = g.PrimaryKey)")
+    return f"""SELECT packet_id, '{table}' AS table_name, CAST(sum(n) AS BIGINT) AS rows_read,
+        CAST(coalesce(sum(n) FILTER (WHERE rej), 0) AS BIGINT) AS rows_rejected,
+        CAST(coalesce(sum(n) FILTER (WHERE NOT rej), 0) - count(*) FILTER (WHERE NOT rej) AS BIGINT) AS rows_duplicate,
+        count(*) FILTER (WHERE NOT rej AND orphan) AS rows_orphan,
+        count(*) FILTER (WHERE NOT rej AND NOT orphan) AS rows_loaded
+    FROM (SELECT g.*, {orphan} AS orphan FROM (
+            SELECT {columns}, len(failures) > 0 AS rej, count(*) AS n FROM ({typed}) t
+            GROUP BY ALL) g)
+    GROUP BY packet_id"""
+
+
+def _load_packets_sql() -> str:
+    from sagebrush.plans.cell_sql import TYPED_SQL
+    columns = {
+        "dataHeader": "packet_id, PrimaryKey, PlotID, ProjectKey, EcologicalSiteID, Longitude_NAD83, "
+                      "Latitude_NAD83, Elevation, DateVisited, DateLoadedInDb, Notes, point",
+        "dataLPI": "packet_id, PrimaryKey, ProjectKey, LineKey, RecKey, PointLoc, PointNbr, TopCanopy, "
+                   "Lower1, Lower2, SoilSurface, HeightWoody, HeightHerbaceous, ChkboxTop, ShowCheckbox, "
+                   "DateLoadedInDb",
+        "dataSoilStability": "packet_id, PrimaryKey, RecKey, Position, Line, Veg, Rating, Hydro, Notes, "
+                             "DateLoadedInDb",
+        "geoIndicators": "packet_id, PrimaryKey, DateVisited, BareSoilCover, TotalFoliarCover, "
+                         "GapCover_200_plus, Hgt_Woody_Avg, Hgt_Herbaceous_Avg, SpeciesRichness, "
+                         "DateLoadedInDb",
+    }
+    return " UNION ALL ".join(_report_sql(t, TYPED_SQL[t], columns[t]) for t in SURVEY_TABLES)
+
+
+LOAD_PACKETS_SQL = _load_packets_sql()

@@ -31,3 +31,29 @@ def test_rids_do_not_depend_on_partitioning(spark, sf001):
     assert sorted(a) == sorted(b)
     rids = sorted(r["rid"] for r in a)
     assert rids == list(range(11, 5011))
+
+
+def test_load_report_matches_reference_sql(spark, sf001, scratch):
+    from sagebrush.plans.load import LOAD_PACKETS_SQL, load_packets
+    assert_same(load_packets(spark, sf001, target=f"{scratch}/t"), sf001, LOAD_PACKETS_SQL)
+
+
+def test_load_report_odd_rows(spark, odd, scratch):
+    from sagebrush.plans.load import LOAD_PACKETS_SQL, load_packets
+    assert_same(load_packets(spark, odd, target=f"{scratch}/t"), odd, LOAD_PACKETS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_check_bounds_matches_reference_sql(spark, request, which):
+    from sagebrush.plans.enrich import CHECK_BOUNDS_SQL, check_bounds
+    root = request.getfixturevalue(which)
+    assert_same(check_bounds(spark, root), root, CHECK_BOUNDS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_schema_drift_and_load_stamp(spark, request, which):
+    from sagebrush.plans.cleaning import STAMP_LOAD_TIME_SQL, stamp_load_time
+    from sagebrush.plans.dictionary_jobs import SCHEMA_DRIFT_SQL, schema_drift
+    root = request.getfixturevalue(which)
+    assert_same(schema_drift(spark, root), root, SCHEMA_DRIFT_SQL)
+    assert_same(stamp_load_time(spark, root), root, STAMP_LOAD_TIME_SQL)
