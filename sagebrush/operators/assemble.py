@@ -136,6 +136,7 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
 
     typed: dict[str, Column] = {}
     failures: list[Column] = []
+    failed_flags: list[Column] = []
     for name in plan.present:
         fs = spec.field(name)
         src = F.col(name)
@@ -145,15 +146,19 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
             text = cell if is_text else cell.cast("string")
             value, failed = bits.bit_value(text, *bits.flag_columns(name))
             reason = "bit"
-        elif fs.spark_type is None or fs.is_geometry:
-            value, failed, reason = cell, F.lit(False), "cast"
+        elif fs.spark_type is None or fs.is_geometry or fs.spark_type == "string":
+            typed[name] = cell
+            continue
         else:
             value, failed = cast_cell(cell, schema[name], fs.spark_type)
             reason = "cast"
         typed[name] = value
-        failures.append(F.when(failed, F.struct(
+        failed_flags.append(failed)
+        # Arrays joined with concat stay inside whole-stage code generation,
+        # unlike a higher-order filter over one array.
+        failures.append(F.when(failed, F.array(F.struct(
             F.lit(name).alias("field"), src.cast("string").alias("raw_value"),
-            F.lit(reason).alias("reason"))))
+            F.lit(reason).alias("reason")))).otherwise(F.array().cast(FAILURE_TYPE)))
 
     out: list[Column] = [F.col("packet_id")]
     for name in plan.output:
@@ -166,13 +171,14 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
             out.append(F.lit(loaded_on).cast("date").alias(name))
         else:
             out.append(typed[name].alias(name))
-    fail_col = (F.filter(F.array(*failures), lambda s: s.isNotNull()) if failures
-                else F.array().cast(FAILURE_TYPE))
+    fail_col = F.concat(*failures) if failures else F.array().cast(FAILURE_TYPE)
+    any_failed = F.lit(False)
+    for flag in failed_flags:
+        any_failed = any_failed | flag
     raw_cols = [F.col(c).cast("string").alias(c) for c in raw.columns if c != "packet_id"]
-    failures_c = fail_col.alias(FAILURES)
     # Raw cells are kept for rejected rows only, so good rows stay narrow.
-    raw_c = F.when(F.size(fail_col) > 0, F.struct(*raw_cols)).alias("_raw")
-    result = df.select(*out, failures_c, raw_c)
+    raw_c = F.when(any_failed, F.struct(*raw_cols)).alias("_raw")
+    result = df.select(*out, fail_col.alias(FAILURES), raw_c)
     return result, plan.output
 
 

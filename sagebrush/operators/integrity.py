@@ -99,8 +99,8 @@ def check_not_null(df: DataFrame, required: Sequence[str], id_cols: Sequence[str
     """One row per row and required column that is null: ``(*id_cols, field)``.
     ``null_when`` maps a column to the condition that makes it null."""
     null_when = null_when or (lambda c: c.isNull())
-    missing = F.filter(F.array(*[F.when(null_when(F.col(c)), F.lit(c)) for c in required]),
-                       lambda x: x.isNotNull())
+    missing = F.concat(*[F.when(null_when(F.col(c)), F.array(F.lit(c)))
+                         .otherwise(F.array().cast("array<string>")) for c in required])
     return df.select(*id_cols, F.explode(missing).alias("field"))
 
 

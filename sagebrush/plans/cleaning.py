@@ -68,9 +68,9 @@ def cast_declared(spark: SparkSession, root: str, table: str = "dataLPI",
     for f in numeric:
         v, bad = cast_cell(na_to_null(F.col(f.name)), schema[f.name], f.spark_type)
         values[f.name] = v.alias(f.name)
-        failed.append(F.when(bad, F.lit(f.name)))
+        failed.append(F.when(bad, F.array(F.lit(f.name))).otherwise(F.array().cast("array<string>")))
     keys = [c for c in ("PrimaryKey", "LineKey") if c in raw.columns]
-    rejected = F.filter(F.array(*failed), lambda x: x.isNotNull())
+    rejected = F.concat(*failed)
     return raw.select("packet_id", *keys, *values.values(), rejected.alias("rejected"))
 
 
