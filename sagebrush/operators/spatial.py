@@ -33,6 +33,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sagebrush.session import ensure_checkpoint_dir
+
 #: Grid cell size in coordinate units (degrees).
 DEFAULT_CELL = 0.25
 #: Largest polygon-side table (rows) that is broadcast.
@@ -41,7 +43,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a
-    shuffled join.  Counting stops after ``max_rows + 1`` rows."""
+    shuffled join.  The table is checkpointed first, so counting it and
+    using it compute it once; counting stops after ``max_rows + 1`` rows."""
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

@@ -19,7 +19,7 @@ from sagebrush.operators.dictionary import CURRENT_VERSION, table_specs
 from sagebrush.plans.cell_sql import (TYPED_SQL, HEADERS_TYPED, INDICATORS_TYPED, LPI_TYPED,
                                       SOIL_TYPED, bigint, bit, bit_flags, date, double,
                                       failed, PROJECT_KEYS)
-from sagebrush.plans.load import SurveyLoad
+from sagebrush.plans.load import SurveyLoad, parallel
 from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON
 from sagebrush.session import scratch_path
 from sagebrush.zone import SURVEY_TABLES, RawZone
@@ -161,9 +161,13 @@ def reject_report(spark: SparkSession, root: str, loaded_on: dt.date = DEFAULT_L
     (partitioned by table and packet); the counts are read from it."""
     load = SurveyLoad(RawZone(spark, root), loaded_on)
     quarantine = quarantine or scratch_path(spark, "quarantine")
-    for table in SURVEY_TABLES:
+    load.specs
+
+    def write(table: str) -> None:
         (load.assembled(table).rejects.withColumn("table_name", F.lit(table))
          .write.mode("append").partitionBy("table_name", "packet_id").parquet(quarantine))
+
+    parallel(write, SURVEY_TABLES)
     stored = spark.read.parquet(quarantine)
     return (stored.select("table_name", "packet_id", F.explode("failures").alias("f"))
             .groupBy("table_name", "packet_id", F.col("f.field").alias("field"),
