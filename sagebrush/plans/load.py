@@ -150,8 +150,17 @@ def read_stored(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def write_packets(df: DataFrame, path: str) -> None:
-    """Overwrite the packets present in ``df``; other packets stay."""
+def write_packets(df: DataFrame, path: str, cluster: tuple[str, ...] | None = ("packet_id",)
+                  ) -> None:
+    """Overwrite the packets present in ``df``; other packets stay.
+
+    Rows are first range-partitioned on ``cluster`` (packet first) so each
+    task writes a few packets' files rather than one file for every packet
+    it holds; a second cluster column splits a very large packet over
+    several tasks.  Pass ``cluster=None`` for rows already ordered by packet.
+    """
+    if cluster:
+        df = df.repartitionByRange(*cluster)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("packet_id").parquet(path))
 
@@ -220,7 +229,9 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
         rows = loaded(table)
         if table in CHILD_TABLES:
             rows = with_rids(spark, rows, table, read_stored(spark, path), arrivals)
-        write_packets(rows, path)
+            write_packets(rows, path, cluster=None)
+        else:
+            write_packets(rows, path, cluster=("packet_id", I.KEY))
         quarantine(table)
 
     if HEADER in load.tables:

@@ -82,3 +82,14 @@ def spread(df, min_partitions: int | None = None):
     partitions and are returned unchanged, without a shuffle."""
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table under the work root and read it back.
+
+    This cuts the lineage like a checkpoint: later jobs (and retries after a
+    lost executor) read the written table instead of recomputing the plan.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
