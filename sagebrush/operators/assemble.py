@@ -182,13 +182,26 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
     return result, plan.output
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, for a condition over columns
+    that are expensive to compute.
+
+    A plain filter would be pushed below the projection that computes those
+    columns and evaluate the expressions a second time; exploding a
+    one-element (or empty) array drops rows at the same point without being
+    moved, so every cast runs once per cell.
+    """
+    marker = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", marker.alias("_keep")).drop("_keep")
+
+
 def assemble(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
              project_keys: DataFrame | None = None,
              rules: LoadRules | None = None) -> Assembled:
     """Assemble one survey table (see the module docstring)."""
     typed, output = type_rows(raw, spec, loaded_on, project_keys, rules)
     ok = F.size(FAILURES) == 0
-    clean = typed.where(ok).select("packet_id", *output).dropDuplicates()
-    rejects = typed.where(~ok).select("packet_id", F.col("_raw").alias("raw"),
-                                      F.col(FAILURES).alias("failures"))
+    clean = keep_rows(typed, ok).select("packet_id", *output).dropDuplicates()
+    rejects = keep_rows(typed, ~ok).select("packet_id", F.col("_raw").alias("raw"),
+                                           F.col(FAILURES).alias("failures"))
     return Assembled(typed, clean, rejects, output)

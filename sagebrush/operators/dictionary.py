@@ -59,6 +59,8 @@ def dictionary_fields(dictionary: DataFrame) -> DataFrame:
     per_field = cleaned.groupBy("Version", "Table", "Field").agg(
         F.min("row_no").alias("_first"),
         F.max_by(F.struct("DataType", "Length"), "row_no").alias("_last"))
+    # A dictionary table holds at most a few hundred fields, so ranking them
+    # within their table is a small window.
     order = Window.partitionBy("Version", "Table").orderBy("_first")
     return per_field.select(
         "Version", "Table", "Field",
