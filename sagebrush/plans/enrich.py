@@ -345,3 +345,28 @@ def _check_bounds_sql() -> str:
 
 
 CHECK_BOUNDS_SQL = _check_bounds_sql()
+
+
+#: Indicators averaged per area in the summary.
+SUMMARY_INDICATORS = ("BareSoilCover", "TotalFoliarCover", "GapCover_200_plus",
+                      "Hgt_Woody_Avg", "Hgt_Herbaceous_Avg", "SpeciesRichness")
+
+
+def indicator_summary_by_area(spark: SparkSession, root: str,
+                              loaded_on: dt.date = DEFAULT_LOADED_ON) -> DataFrame:
+    """Per land-resource area and state of the loaded indicator rows: the
+    number of rows and distinct plots, and the mean of each indicator (nulls
+    ignored).  Rows outside every area or state form their own null group."""
+    load = SurveyLoad(RawZone(spark, root), loaded_on)
+    enriched = enrich_loaded_indicators(load)
+    return enriched.groupBy("mlrarsym", "mlra_name", "State").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("PrimaryKey").alias("plots"),
+        *[F.avg(c).alias(f"mean_{c}") for c in SUMMARY_INDICATORS])
+
+
+INDICATOR_SUMMARY_BY_AREA_SQL = f"""
+SELECT mlrarsym, mlra_name, State, count(*) AS rows, count(DISTINCT PrimaryKey) AS plots,
+       {', '.join(f'avg({c}) AS mean_{c}' for c in SUMMARY_INDICATORS)}
+FROM ({ENRICH_INDICATORS_SQL}) GROUP BY mlrarsym, mlra_name, State
+"""

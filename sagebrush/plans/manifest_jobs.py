@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sagebrush.operators import manifest as M
 from sagebrush.operators.dictionary import CURRENT_VERSION, declared_fields
 from sagebrush.operators.projects import skip_repeat_projects as first_project_records
+from sagebrush.plans.cell_sql import date as cell_date
 from sagebrush.plans.dictionary_jobs import DICTIONARY_FIELDS_SQL
 from sagebrush.plans.params import DEFAULT_CUTOFF
 from sagebrush.zone import SURVEY_TABLES, RawZone
@@ -147,3 +148,31 @@ SELECT project_key AS ProjectKey,
        count(*) AS packets
 FROM r GROUP BY project_key
 """
+
+
+def packet_load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per packet: first and last file arrival, the span of its plot visits
+    (visit dates as the header rows give them, unparseable ones ignored) and
+    how many days after the last visit its first file arrived."""
+    from sagebrush.functions.casts import to_date
+    from sagebrush.functions.text import na_to_null
+    zone = RawZone(spark, root)
+    arrivals = zone.packet_files.groupBy("packet_id").agg(
+        F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"))
+    visit, _ = to_date(na_to_null(F.col("DateVisited")))
+    visits = zone.survey("dataHeader").groupBy("packet_id").agg(
+        F.min(visit).alias("first_visit"), F.max(visit).alias("last_visit"))
+    out = arrivals.join(visits, "packet_id", "left")
+    return out.select("packet_id", "first_arrival", "last_arrival", "first_visit", "last_visit",
+                      F.datediff(F.to_date("first_arrival"), F.col("last_visit")).alias("days_after_visit"))
+
+
+PACKET_LOAD_LATENCY_SQL = f"""
+WITH a AS (SELECT packet_id, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+           FROM packet_files GROUP BY packet_id),
+v AS (SELECT packet_id, min(DateVisited) AS first_visit, max(DateVisited) AS last_visit
+      FROM (SELECT packet_id, {cell_date('DateVisited')} AS DateVisited FROM plot_headers) GROUP BY packet_id)
+SELECT a.packet_id, first_arrival, last_arrival, first_visit, last_visit,
+       CAST(date_diff('day', last_visit, CAST(first_arrival AS DATE)) AS INTEGER) AS days_after_visit
+FROM a LEFT JOIN v USING (packet_id)
+"""

@@ -47,3 +47,18 @@ def test_second_save_fails_and_changes_nothing(spark, sf001, scratch):
     n = spark.read.parquet(path).count()
     assert not save_new_table(df.limit(1), path)
     assert spark.read.parquet(path).count() == n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_domain_queries(spark, request, which):
+    from sagebrush.plans.manifest_jobs import PACKET_LOAD_LATENCY_SQL, packet_load_latency
+    root = request.getfixturevalue(which)
+    assert_same(packet_load_latency(spark, root), root, PACKET_LOAD_LATENCY_SQL)
+    got = {(r.mlrarsym, r.State): r for r in E.indicator_summary_by_area(spark, root).collect()}
+    _, rows = duckdb_rows(root, E.INDICATOR_SUMMARY_BY_AREA_SQL)
+    assert len(got) == len(rows)
+    for r in rows:
+        g = got[(r[0], r[2])]
+        assert (g.rows, g.plots) == (r[3], r[4])
+        for a, b in zip(list(g)[5:], r[5:]):
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
