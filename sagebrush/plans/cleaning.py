@@ -20,7 +20,7 @@ from sagebrush.plans.cell_sql import (TYPED_SQL, HEADERS_TYPED, INDICATORS_TYPED
                                       SOIL_TYPED, bigint, bit, bit_flags, date, double,
                                       failed, PROJECT_KEYS)
 from sagebrush.plans.load import SurveyLoad, parallel
-from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON
+from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON, utc_instant
 from sagebrush.session import scratch_path
 from sagebrush.zone import SURVEY_TABLES, RawZone
 
@@ -191,7 +191,7 @@ def stamp_load_time(spark: SparkSession, root: str,
     """Stamp every survey row with one load time, to the second; per table the
     row count, the number of distinct stamps and the stamp."""
     zone = RawZone(spark, root)
-    stamp = F.date_trunc("second", F.lit(loaded_at).cast("timestamp"))
+    stamp = F.date_trunc("second", utc_instant(loaded_at))
     parts = []
     for table in SURVEY_TABLES:
         stamped = zone.survey(table).withColumn("DateLoadedInDb", stamp)

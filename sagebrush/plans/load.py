@@ -36,6 +36,7 @@ from sagebrush.operators import integrity as I
 from sagebrush.operators.dictionary import CURRENT_VERSION, TableSpec, table_specs
 from sagebrush.operators.manifest import packet_arrival
 from sagebrush.operators.rowid import assign_ids
+from sagebrush.plans.params import utc_instant
 from sagebrush.session import ensure_checkpoint_dir, spread
 from sagebrush.zone import CHILD_TABLES, SURVEY_TABLES, RawZone
 
@@ -249,7 +250,7 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
     parallel(store, [t for t in load.tables if t != HEADER])
 
     ledger = report.select("packet_id", "table_name", "rows_loaded",
-                           F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+                           utc_instant(loaded_at).alias("loaded_at"))
     write_packets(ledger, f"{target}/_ledger")
     return report
 

@@ -14,3 +14,12 @@ DEFAULT_LOADED_AT = "2024-01-01 12:00:00.250"
 DEFAULT_CUTOFF = "2022-01-01 00:00:00"
 #: Date a dictionary version is published on.
 DEFAULT_RUN_DATE = dt.date(2024, 1, 1)
+
+
+def utc_instant(text: str):
+    """A timestamp column for ``text`` (``YYYY-MM-DD HH:MM:SS[.ffffff]``)
+    read as UTC, whatever the session's time zone."""
+    from pyspark.sql import functions as F
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    micros = (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
