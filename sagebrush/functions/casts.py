@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType
+from pyspark.sql.types import DataType, StringType
 
 from sagebrush.functions.text import strip_unicode
 
