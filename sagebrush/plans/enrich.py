@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from sagebrush.operators import spatial as S
 from sagebrush.operators.integrity import bound_limits, check_bounds as bounds_of
-from sagebrush.plans.load import SurveyLoad, _exists
+from sagebrush.plans.load import SurveyLoad
 from sagebrush.plans.params import DEFAULT_LOADED_ON
 from sagebrush.session import scratch_path
+from sagebrush.sources.tables import path_exists
 from sagebrush.zone import RawZone
 
 #: Layer label, attributes taken from it, and their names on the plot.
@@ -146,7 +147,7 @@ def write_new_version(df: DataFrame, table_root: str) -> str:
     return its path; earlier versions are never touched."""
     spark = df.sparkSession
     n = 1
-    while _exists(spark, f"{table_root}/v={n}"):
+    while path_exists(spark, f"{table_root}/v={n}"):
         n += 1
     path = f"{table_root}/v={n}"
     df.write.mode("errorifexists").parquet(path)

@@ -36,8 +36,9 @@ from sagebrush.operators import integrity as I
 from sagebrush.operators.dictionary import CURRENT_VERSION, TableSpec, table_specs
 from sagebrush.operators.manifest import packet_arrival
 from sagebrush.operators.rowid import assign_ids
-from sagebrush.plans.params import utc_instant
-from sagebrush.session import ensure_checkpoint_dir, spread
+from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON, utc_instant
+from sagebrush.session import ensure_checkpoint_dir, scratch_path, spread
+from sagebrush.sources.tables import path_exists
 from sagebrush.zone import CHILD_TABLES, SURVEY_TABLES, RawZone
 
 HEADER = "dataHeader"
@@ -141,14 +142,9 @@ def strip_text_columns(df: DataFrame) -> DataFrame:
                            if isinstance(f.dataType, StringType)})
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_stored(spark, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    """The stored table at ``path``, or None when there is none yet."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def write_packets(df: DataFrame, path: str, cluster: tuple[str, ...] | None = ("packet_id",)
@@ -259,8 +255,6 @@ def load_packets(spark, root: str, loaded_on: dt.date | None = None,
                  loaded_at: str | None = None, target: str | None = None) -> DataFrame:
     """Load every packet of the raw zone under ``target`` (a new folder under
     the work root when omitted) and return the per-packet, per-table counts."""
-    from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON
-    from sagebrush.session import scratch_path
     load = SurveyLoad(RawZone(spark, root), loaded_on or DEFAULT_LOADED_ON)
     return run_load(load, target or scratch_path(spark, "load"), loaded_at or DEFAULT_LOADED_AT)
 
