@@ -40,6 +40,7 @@ ALIASES = {
 PROJECT_KEY = "ProjectKey"
 LOAD_DATE = "DateLoadedInDb"
 FAILURES = "_failures"
+GEOMETRY_TEXT = "_geometry_text"
 FAILURE_TYPE = "array<struct<field:string,raw_value:string,reason:string>>"
 
 
@@ -161,10 +162,14 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
             F.lit(reason).alias("reason")))).otherwise(F.array().cast(FAILURE_TYPE)))
 
     out: list[Column] = [F.col("packet_id")]
+    replaced = [f.name for f in spec.fields if f.is_geometry and f.name in typed]
     for name in plan.output:
         if name == rules.point_name and rules.point_from:
             x, y = rules.point_from
             out.append(make_point(typed[x], typed[y]).alias(name))
+            # The declared geometry text the point replaces, kept for
+            # duplicate detection over every declared field.
+            out += [typed[g].alias(GEOMETRY_TEXT) for g in replaced]
         elif name == PROJECT_KEY and name in rules.stamped:
             out.append(F.col("_stamp_key").alias(name))
         elif name == LOAD_DATE and name in rules.stamped:

@@ -122,6 +122,7 @@ SELECT h.packet_id, {na('PrimaryKey')} AS PrimaryKey, {na('PlotID')} AS PlotID,
        {LOADED_ON} AS DateLoadedInDb, {na('Notes')} AS Notes,
        CASE WHEN Longitude_NAD83 IS NOT NULL AND Latitude_NAD83 IS NOT NULL
             THEN {{'x': Longitude_NAD83, 'y': Latitude_NAD83, 'srid': 4326::INTEGER}} END AS point,
+       {na('wkb_geometry')} AS _geometry_text,
        list_filter([
          CASE WHEN {failed('DateVisited', date('DateVisited'))} THEN {{'field': 'DateVisited', 'raw_value': DateVisited, 'reason': 'cast'}} END,
          CASE WHEN {failed('DateLoadedInDb', date('DateLoadedInDb'))} THEN {{'field': 'DateLoadedInDb', 'raw_value': DateLoadedInDb, 'reason': 'cast'}} END

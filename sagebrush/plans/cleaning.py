@@ -258,11 +258,11 @@ def schema_describe(spark: SparkSession, root: str,
 
 # Reference SQL (DuckDB) over the raw-zone tables, used to test the jobs above.
 
-def _assembled_sql(typed: str) -> str:
-    return f"SELECT DISTINCT * EXCLUDE (failures) FROM ({typed}) WHERE len(failures) = 0"
+def _assembled_sql(typed: str, hidden: str = "") -> str:
+    return f"SELECT DISTINCT * EXCLUDE (failures{hidden}) FROM ({typed}) WHERE len(failures) = 0"
 
 
-ASSEMBLE_HEADERS_SQL = _assembled_sql(HEADERS_TYPED)
+ASSEMBLE_HEADERS_SQL = _assembled_sql(HEADERS_TYPED, ", _geometry_text")
 ASSEMBLE_LPI_SQL = _assembled_sql(LPI_TYPED)
 ASSEMBLE_SOIL_STABILITY_SQL = _assembled_sql(SOIL_TYPED)
 ASSEMBLE_INDICATORS_SQL = _assembled_sql(INDICATORS_TYPED)

@@ -103,7 +103,8 @@ class SurveyLoad:
         little to shuffle)."""
         a = self.assembled(table)
         rejected = F.size(A.FAILURES) > 0
-        groups = (a.typed.groupBy("packet_id", *a.columns, rejected.alias("_rej"),
+        extra = [A.GEOMETRY_TEXT] if A.GEOMETRY_TEXT in a.typed.columns else []
+        groups = (a.typed.groupBy("packet_id", *a.columns, *extra, rejected.alias("_rej"),
                                   A.FAILURES, "_raw")
                   .agg(F.count(F.lit(1)).alias("_n")))
         if table == HEADER:
@@ -282,7 +283,7 @@ def _load_packets_sql() -> str:
     from sagebrush.plans.cell_sql import TYPED_SQL
     columns = {
         "dataHeader": "packet_id, PrimaryKey, PlotID, ProjectKey, EcologicalSiteID, Longitude_NAD83, "
-                      "Latitude_NAD83, Elevation, DateVisited, DateLoadedInDb, Notes, point",
+                      "Latitude_NAD83, Elevation, DateVisited, DateLoadedInDb, Notes, point, _geometry_text",
         "dataLPI": "packet_id, PrimaryKey, ProjectKey, LineKey, RecKey, PointLoc, PointNbr, TopCanopy, "
                    "Lower1, Lower2, SoilSurface, HeightWoody, HeightHerbaceous, ChkboxTop, ShowCheckbox, "
                    "DateLoadedInDb",
