@@ -209,7 +209,9 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
     load.specs  # resolve the dictionary once, before the concurrent jobs
     staged = dict(zip(load.tables, parallel(
         lambda t: load.staged(t).checkpoint(eager=True), load.tables)))
-    report = _union([load.report(t, staged[t]) for t in load.tables]).checkpoint(eager=True)
+    reporting = ThreadPoolExecutor(max_workers=1)
+    report_job = reporting.submit(
+        lambda: _union([load.report(t, staged[t]) for t in load.tables]).checkpoint(eager=True))
 
     def loaded(table: str) -> DataFrame:
         rows = (staged[table].where(~F.col("_rej") & ~F.col("_orphan"))
@@ -245,6 +247,8 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
         I.check_primary_key(keys_now).write.mode("overwrite").parquet(f"{target}/_key_checks/header_keys")
         store(HEADER)
     parallel(store, [t for t in load.tables if t != HEADER])
+    report = report_job.result()
+    reporting.shutdown()
 
     ledger = report.select("packet_id", "table_name", "rows_loaded",
                            utc_instant(loaded_at).alias("loaded_at"))
