@@ -164,11 +164,13 @@ def reject_report(spark: SparkSession, root: str, loaded_on: dt.date = DEFAULT_L
     load.specs
 
     def write(table: str) -> None:
-        (load.assembled(table).rejects.withColumn("table_name", F.lit(table))
-         .write.mode("append").partitionBy("table_name", "packet_id").parquet(quarantine))
+        # One output folder per table: concurrent jobs never share a folder.
+        (load.assembled(table).rejects.repartitionByRange("packet_id")
+         .write.mode("errorifexists").partitionBy("packet_id")
+         .parquet(f"{quarantine}/table_name={table}"))
 
     parallel(write, SURVEY_TABLES)
-    stored = spark.read.parquet(quarantine)
+    stored = spark.read.option("basePath", quarantine).parquet(quarantine)
     return (stored.select("table_name", "packet_id", F.explode("failures").alias("f"))
             .groupBy("table_name", "packet_id", F.col("f.field").alias("field"),
                      F.col("f.raw_value").alias("raw_value"), F.col("f.reason").alias("reason"))
