@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType
 
 from sagebrush.functions import bits
 from sagebrush.functions.casts import cast_cell
-from sagebrush.functions.geometry import make_point
+from sagebrush.functions.geometry import POINT_TYPE, make_point
 from sagebrush.functions.text import na_to_null
 from sagebrush.operators.dictionary import TableSpec
 
@@ -123,6 +123,7 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
     columns, ``_failures``) and the output column names."""
     rules = rules or rules_for(spec.name)
     df = rename_aliases(raw)
+    raw_names = list(zip(raw.columns, df.columns))
     plan = _plan(df, spec, rules)
     bit_fields = [f for f in plan.present if spec.field(f).is_bit]
     if bit_fields:
@@ -166,7 +167,10 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
     for name in plan.output:
         if name == rules.point_name and rules.point_from:
             x, y = rules.point_from
-            out.append(make_point(typed[x], typed[y]).alias(name))
+            if x in typed and y in typed:
+                out.append(make_point(typed[x], typed[y]).alias(name))
+            else:
+                out.append(F.lit(None).cast(POINT_TYPE).alias(name))
             # The declared geometry text the point replaces, kept for
             # duplicate detection over every declared field.
             out += [typed[g].alias(GEOMETRY_TEXT) for g in replaced]
@@ -180,7 +184,8 @@ def type_rows(raw: DataFrame, spec: TableSpec, loaded_on: dt.date | None,
     any_failed = F.lit(False)
     for flag in failed_flags:
         any_failed = any_failed | flag
-    raw_cols = [F.col(c).cast("string").alias(c) for c in raw.columns if c != "packet_id"]
+    raw_cols = [F.col(now).cast("string").alias(given) for given, now in raw_names
+                if given != "packet_id"]
     # Raw cells are kept for rejected rows only, so good rows stay narrow.
     raw_c = F.when(any_failed, F.struct(*raw_cols)).alias("_raw")
     result = df.select(*out, fail_col.alias(FAILURES), raw_c)
