@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ NBSP = " "
 #: Characters removed before bulk loading: backslash, LF, CR and TAB.
 CONTROL_CHARS = "\\\n\r\t"
 
-# Java regular expressions: (?U) makes \s match every Unicode white space.
-_UNICODE_OUTER_WS = r"(?U)^\s+|\s+$"
 # Plain white space only (space, tab, line breaks, form feed, vertical tab),
 # leaving U+00A0 alone.
 _ASCII_OUTER_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
@@ -30,9 +30,19 @@ def na_to_null(c: Column) -> Column:
     return F.when(~c.isin(*NA_TOKENS), c)
 
 
+def _unicode_white_space() -> str:
+    """The Unicode White_Space characters: the separator categories plus the
+    control characters TAB, LF, VT, FF, CR and NEL."""
+    seps = (chr(i) for i in range(0x110000) if unicodedata.category(chr(i)) in ("Zs", "Zl", "Zp"))
+    return "\t\n\x0b\x0c\r\x85" + "".join(seps)
+
+
+UNICODE_WHITE_SPACE = _unicode_white_space()
+
+
 def strip_unicode(c: Column) -> Column:
     """Strip Unicode white space (U+00A0 included) from both ends."""
-    return F.regexp_replace(c, _UNICODE_OUTER_WS, "")
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_plain(c: Column) -> Column:
