@@ -14,14 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every sagebrush job relies on: adaptive execution (runtime
-#: re-planning, skewed-join splitting, partition coalescing), UTC session time
-#: and no web UI.
+#: re-planning, skewed-join splitting, partition coalescing), UTC session time,
+#: no web UI and no console progress bar.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
