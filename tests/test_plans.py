@@ -35,3 +35,12 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = plan_of(cleaning.set_srid(spark, sf001))
     scan = [line for line in plan.splitlines() if "plot_headers.parquet" in line][0]
     assert "IsNotNull(wkb_geometry)" in scan
+
+
+def test_dedupe_combines_copies_before_the_shuffle(spark, sf001):
+    """A partial aggregation sits below the exchange, so a large group of
+    identical rows shrinks inside each task before it is shuffled."""
+    lines = plan_of(cleaning.assemble_lpi(spark, sf001)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("HashAggregate" in line for line in lines[exchange + 1:])
+    assert any("HashAggregate" in line for line in lines[:exchange])

@@ -144,3 +144,20 @@ def test_previous_row_across_partitions(spark):
     assert got[("cold", 2)] == ("cold", "a")
     assert got[("hot", 0)] == ("cold", "b")
     assert all(got[("hot", i)] == ("hot", f"h{(i - 1) // 3}") for i in range(1, 300))
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One plot key carries a third of the child rows; orphan filtering and
+    key counts stay exact."""
+    from sagebrush.operators.integrity import check_primary_key, orphan_keys
+    n = 3000
+    rows = [(1, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(n)]
+    child = spark.createDataFrame(rows, "packet_id long, PrimaryKey string").repartition(9)
+    header = spark.createDataFrame([(1, "hot"), (1, "k1"), (2, "hot")], "packet_id long, PrimaryKey string")
+    kept = drop_orphans(child, header)
+    assert kept.where(F.col("PrimaryKey") == "hot").count() == n // 3
+    assert kept.count() == n // 3 + sum(1 for _, k in rows if k == "k1")
+    orphans = {(r.PrimaryKey, r.rows) for r in orphan_keys({"dataLPI": child}, header).collect()}
+    assert ("hot", n // 3) not in orphans and ("k2", sum(1 for _, k in rows if k == "k2")) in orphans
+    dup = {(r.PrimaryKey, r.reason, r.rows, r.packets) for r in check_primary_key(header).collect()}
+    assert dup == {("hot", "duplicate_key", 2, 2)}
