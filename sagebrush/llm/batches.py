@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 yield function(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
+
+
+def held_out(key: str) -> Column:
+    """A fixed quarter of the rows, by ``key``, that no model may learn from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
