@@ -16,7 +16,6 @@ subsequence: scoring looks these weights up and never compares strings.
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,39 +151,57 @@ def train_machine(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-
     return weights
 
 
-def kernel(words: list[str], place: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Each word's subsequences against the landmarks' (rows of ``marks``)."""
+def highest_decisions(texts: list[str], table: np.ndarray, at_once: int) -> np.ndarray:
+    """Each text's highest word, so many texts at a time."""
+    found = [np.zeros(0)]
+    for at in range(0, len(texts), at_once):
+        cut = cut_words(texts[at:at + at_once])
+        found.append(cut.highest(word_decisions(cut, table)))
+    return np.concatenate(found)
+
+
+def subsequence_counts(words: list[str], place: np.ndarray, width: int) -> np.ndarray:
+    """Each word's weight in each of ``width`` subsequences, by ``place`` of their slots."""
     cut = cut_words(words)
     owner = np.repeat(np.arange(len(words)), np.diff(np.append(cut.starts[cut.firsts], len(cut.codes))))
-    width = marks.shape[1]
     found = np.zeros(len(words) * width, np.float32)
     for slots, weight in subsequence_slots(cut.codes):
         columns = place[slots]
         hit = columns < width
         np.add.at(found, owner[hit] * width + columns[hit], np.float32(weight))
-    return found.reshape(-1, width) @ marks.T * cut.scale()[cut.firsts][:, None]
+    return found.reshape(-1, width) * cut.scale()[cut.firsts][:, None]
+
+
+def _contexts(held: list[np.ndarray], words: int) -> np.ndarray:
+    """In how many pairs of neighbours each word occurs."""
+    counts = np.zeros(words, np.int64)
+    if held:
+        before, word, after = (np.concatenate([ids[at:len(ids) - 2 + at] for ids in held]) for at in range(3))
+        _, first = np.unique(before * _MULTIPLIERS[0] + word * _MULTIPLIERS[1] + after * _MULTIPLIERS[2],
+                             return_index=True)
+        counts += np.bincount(word[first].astype(np.int64), minlength=words)
+    counts[0] = 0
+    return counts
 
 
 def fit(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """Train on labelled documents; ``share`` is the share of toxic ones among all."""
     if not len(toxic) or toxic.min() == toxic.max():  # one label only: nothing to tell apart
         return ToxicityModel(np.zeros(0, int), np.zeros(0), 0.0, 0.0, 5.0 if toxic.any() else -5.0)
-    held = [["".join(filter(str.isalpha, word)) for word in text.lower().split()] or [""] for text in texts]
+    number: dict[str, int] = {"": 0}
+    held = [np.array([0] + [number.setdefault("".join(filter(str.isalpha, word)), len(number))
+                            for word in text.lower().split()] + [0], np.uint64) for text in texts]
+    words = list(number)
     # A word counts once between the same two neighbours, so copied passages count once.
-    seen = {label: {near for words, t in zip(held, toxic) if t == label
-                    for near in zip(["", *words], words, [*words[1:], ""])} for label in (0, 1)}
-    count = {label: Counter(word for _, word, _ in seen[label]) for label in (0, 1)}
-    words = sorted(count[0] | count[1])
-    ones, zeros = (np.array([count[label][word] for word in words]) for label in (1, 0))
+    ones, zeros = (_contexts([ids for ids, t in zip(held, toxic) if t == label], len(words)) for label in (1, 0))
     half = ones.sum() / (ones.sum() + zeros.sum())
-    sure = (ones - half * (ones + zeros)) / np.sqrt((ones + zeros) * half * (1 - half))
+    sure = (ones - half * (ones + zeros)) / np.sqrt(np.maximum(1, ones + zeros) * half * (1 - half))
     telling = [i for i in np.argsort(-sure, kind="stable")[:LANDMARKS].tolist() if sure[i] > SURE]
     if not telling:
         return ToxicityModel(np.zeros(0, int), np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
 
-    cut = cut_words(words)
     slots, marks = landmark_weights([words[i] for i in telling])
-    closeness = np.where(zeros > 0, cut.highest(word_decisions(cut, weight_table(slots, marks.sum(axis=0)))), -1)
+    closeness = np.where(zeros > 0, highest_decisions(words, weight_table(slots, marks.sum(axis=0)), 20_000), -1)
     near = np.argsort(-closeness, kind="stable")[:HARMLESS]
     near = near[closeness[near] >= 0]
     slots, marks = landmark_weights([words[i] for i in [*telling, *near[:20 * LANDMARKS:20]]])
@@ -196,14 +213,13 @@ def fit(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     root = (vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))).astype(np.float32)
 
     def features(chosen: np.ndarray) -> np.ndarray:
-        return np.concatenate([kernel([words[i] for i in chosen[at:at + 2000]], place, marks) @ root
-                               for at in range(0, len(chosen), 2000)])
+        return np.concatenate([subsequence_counts([words[i] for i in chosen[at:at + 1000]], place, len(slots)) @ marks.T @ root
+                               for at in range(0, len(chosen), 1000)])
 
     machine = train_machine(np.concatenate([features(np.array(telling)), features(near)]),
                             np.arange(len(telling) + len(near)) < len(telling))
     weights, bias = marks.T @ (root @ machine[:-1]), float(machine[-1])
-    cut, table = cut_words(texts), weight_table(slots, weights)
-    highest = cut.highest(word_decisions(cut, table)) + bias
+    highest = highest_decisions(texts, weight_table(slots, weights), 50) + bias
     slope, intercept = _logistic(highest, toxic, share)
     return ToxicityModel(slots, weights, bias, slope, intercept)
 
@@ -214,7 +230,7 @@ def landmark_weights(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     slots = slots[slots >= 0]
     place = np.full(SLOTS + 1, len(slots), np.int64)
     place[slots] = np.arange(len(slots))
-    return slots, kernel(landmarks, place, np.eye(len(slots), dtype=np.float32))
+    return slots, subsequence_counts(landmarks, place, len(slots))
 
 
 def _logistic(decisions: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
