@@ -7,7 +7,8 @@ document's process stops there.  Two signatures agree in a place with the probab
 Jaccard similarity of the weighted shingles.
 
 Signatures are cut into bands.  In a band's bucket all members are compared with one
-leader; members too far from it get a leader of their own in the next round.  Jaccard
+leader; those too far from it are compared with more leaders of their own in the next
+rounds.  Jaccard
 distance is a metric, so a member close to its leader and one far from it can only be
 similar if their distances to it differ by less than the threshold, and just these
 pairs are compared besides.  No bucket is ever expanded into all its pairs.
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sagebrush.llm.batches import map_batches, read_table
 from sagebrush.llm.components import connected_components
@@ -117,21 +118,31 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
         return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
                 .select("a", "b", (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance")))
 
-    links = None
+    links, leading = None, 1
     while not open_members.isEmpty():
-        leaders = materialize(open_members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n"))
-                              .where("n > 1").drop("n"), "leaders")
+        if leading == 1:  # a bucket may hold a third of all documents until its copies are out
+            leaders = open_members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n"))
+            leaders = leaders.where("n > 1").drop("n")
+        else:
+            place = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+            leaders = open_members.withColumn("place", place).where(F.col("place") <= leading)
+            leaders = leaders.select("band", F.col("id").alias("a"))
+        leaders = materialize(leaders, "leaders")
         pairs = open_members.join(leaders, "band").where("id != a").withColumnRenamed("id", "b")
         measured = materialize(distances(pairs), "distances")
         placed = materialize(pairs.join(measured, ["a", "b"]), "placed")
         outside = placed.where(F.col("distance") > far + 1e-12)
         near = placed.where(F.col("distance") <= far + 1e-12)
-        border = (outside.select("band", F.col("b").alias("a"), F.col("distance").alias("away"))
-                  .join(near.select("band", "b", "distance"), "band").where(F.col("away") - F.col("distance") <= far + 1e-12))
-        found = measured.where(F.col("distance") <= far + 1e-12).select("a", "b").union(
-            distances(border).where(F.col("distance") <= far + 1e-12).select("a", "b"))
+        border = (outside.select("band", "a", F.col("b").alias("other"), F.col("distance").alias("away"))
+                  .join(near, ["band", "a"]).where(F.col("away") - F.col("distance") <= far + 1e-12)
+                  .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")))
+        found = materialize(measured.select("a", "b", "distance").union(distances(border))
+                            .where(F.col("distance") <= far + 1e-12).select("a", "b"), "similar")
         links = found if links is None else links.union(found)
-        open_members = materialize(outside.select("band", F.col("b").alias("id")), "bucket-members")
+        settled = near.select("band", F.col("b").alias("id")).union(leaders.select("band", F.col("a").alias("id")))
+        left = outside.select("band", F.col("b").alias("id")).distinct().join(settled, ["band", "id"], "left_anti")
+        open_members = materialize(left, "bucket-members")
+        leading *= 8
     return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
 
