@@ -31,8 +31,10 @@ def header_keys(headers: DataFrame, per_packet: bool = True) -> DataFrame:
 def drop_orphans(child: DataFrame, headers: DataFrame, any_packet: bool = False) -> DataFrame:
     """Child rows whose key is among the header keys of their own packet (or
     of any packet).  Null keys go; repeats and values are kept."""
-    keys = header_keys(headers, per_packet=not any_packet)
     on = [KEY] if any_packet else ["packet_id", KEY]
+    # Repeated keys do no harm here, and an aggregate above the shuffle would keep
+    # Spark from splitting the partition of a plot that holds much of the rows.
+    keys = headers.where(F.col(KEY).isNotNull()).select(*on)
     return child.join(keys, on, "left_semi").select(*child.columns)
 
 
@@ -52,7 +54,7 @@ def orphan_keys(children: Mapping[str, DataFrame], headers: DataFrame) -> DataFr
 def exclude_keys(df: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
     """Drop rows whose key is in ``keys`` (a one-column frame); a null key is
     excluded exactly when the list holds null.  An empty list changes nothing."""
-    excluded = keys.select(F.col(keys.columns[0]).alias("_excluded")).distinct()
+    excluded = keys.select(F.col(keys.columns[0]).alias("_excluded"))
     return df.join(excluded, F.col(key).eqNullSafe(F.col("_excluded")), "left_anti")
 
 

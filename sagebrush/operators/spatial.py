@@ -20,9 +20,9 @@ The join is built from equi-joins on a regular grid:
 4. pairs are aggregated per point and polygon: odd crossings and no boundary
    contact mean inside.
 
-The polygon side (cells, band edges) is broadcast only after counting it
-against a row bound; beyond it the joins shuffle.  The geometry test runs
-once per distinct coordinate pair, so repeated plots cost nothing extra.
+The polygon side (cells, band edges) is written once, so Spark picks the joins
+by its real size.  The geometry test runs once per distinct coordinate pair, so
+repeated plots cost nothing extra.
 """
 
 from __future__ import annotations
@@ -33,21 +33,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sagebrush.session import ensure_checkpoint_dir
+from sagebrush.session import materialize
 
 #: Grid cell size in coordinate units (degrees).
 DEFAULT_CELL = 0.25
-#: Largest polygon-side table (rows) that is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a
-    shuffled join.  The table is checkpointed first, so counting it and
-    using it compute it once; counting stops after ``max_rows + 1`` rows."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def polygon_edges(layer: DataFrame, id_col: str = "polygon_id") -> DataFrame:
@@ -91,13 +80,13 @@ class PreparedLayer:
     edges: DataFrame
 
 
-def prepare_layer(layer: DataFrame, cell: float = DEFAULT_CELL,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> PreparedLayer:
+def prepare_layer(layer: DataFrame, cell: float = DEFAULT_CELL) -> PreparedLayer:
+    """Both tables are written once, so Spark knows their sizes when it picks joins."""
     edges = polygon_edges(layer)
     cells = polygon_cells(edges, cell)
     banded = band_edges(edges, cell)
-    return PreparedLayer(bounded_broadcast(cells, max_broadcast_rows),
-                         bounded_broadcast(banded, max_broadcast_rows))
+    return PreparedLayer(materialize(cells, "polygon-cells"),
+                         materialize(banded, "polygon-edges"))
 
 
 def containing_polygons(points: DataFrame, layer: DataFrame | PreparedLayer,
@@ -131,7 +120,7 @@ def first_containing(points: DataFrame, layer: DataFrame, attributes: Sequence[s
     hits = containing_polygons(points, layer, cell)
     lowest = hits.groupBy("x", "y").agg(F.min("polygon_id").alias("polygon_id"))
     attrs = layer.select("polygon_id", *attributes)
-    return lowest.join(bounded_broadcast(attrs), "polygon_id").select("x", "y", *attributes)
+    return lowest.join(attrs, "polygon_id").select("x", "y", *attributes)
 
 
 def enrich_points(points: DataFrame, layers: Sequence[tuple[DataFrame, Sequence[str], dict]],

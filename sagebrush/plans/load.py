@@ -37,7 +37,7 @@ from sagebrush.operators.dictionary import CURRENT_VERSION, TableSpec, table_spe
 from sagebrush.operators.manifest import packet_arrival
 from sagebrush.operators.rowid import assign_ids
 from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON, utc_instant
-from sagebrush.session import ensure_checkpoint_dir, scratch_path, spread
+from sagebrush.session import ensure_checkpoint_dir, scratch_path
 from sagebrush.sources.tables import path_exists
 from sagebrush.zone import CHILD_TABLES, SURVEY_TABLES, RawZone
 
@@ -84,7 +84,7 @@ class SurveyLoad:
 
     def assembled(self, table: str) -> A.Assembled:
         if table not in self._cache:
-            self._cache[table] = A.assemble(spread(self.raw(table)), self.specs[table],
+            self._cache[table] = A.assemble(self.raw(table), self.specs[table],
                                             self.loaded_on, self.project_keys)
         return self._cache[table]
 

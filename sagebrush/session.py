@@ -76,15 +76,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df, min_partitions: int | None = None):
-    """Round-robin ``df`` over at least ``min_partitions`` partitions (default:
-    the session's default parallelism) when its scan yields fewer, as a small
-    input of one or two files does.  Large inputs already have many
-    partitions and are returned unchanged, without a shuffle."""
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def materialize(df, label: str = "stage"):
     """Write ``df`` as a Parquet table under the work root and read it back.
 
