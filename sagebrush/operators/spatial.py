@@ -152,10 +152,15 @@ def pixel_of(x, y, grid: RasterGrid):
     """``(row, col)`` of the pixel under ``(x, y)``, computed in decimal; null
     outside the raster.  A pixel covers ``[x0+w*col, x0+w*(col+1))`` in x and
     ``(y0-w*(row+1), y0-w*row]`` in y."""
-    dec = "decimal(38,18)"
+    dec = "decimal(28,15)"
     w = F.lit(grid.pixel).cast(dec)
-    col = F.floor((x.cast(dec) - F.lit(grid.x0).cast(dec)) / w)
-    row = F.floor((F.lit(grid.y0).cast(dec) - y.cast(dec)) / w)
+
+    def whole(distance):
+        # A quotient would be rounded first; without the remainder it is exact.
+        return F.round((distance - F.pmod(distance, w)) / w).cast("long")
+
+    col = whole(x.cast(dec) - F.lit(grid.x0).cast(dec))
+    row = whole(F.lit(grid.y0).cast(dec) - y.cast(dec))
     inside = col.between(0, grid.cols - 1) & row.between(0, grid.rows - 1)
     return (F.when(inside, row).cast("int"), F.when(inside, col).cast("int"))
 

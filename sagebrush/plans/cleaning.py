@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sagebrush.functions import bits
 from sagebrush.functions.casts import cast_cell, to_date
@@ -170,7 +171,10 @@ def reject_report(spark: SparkSession, root: str, loaded_on: dt.date = DEFAULT_L
          .parquet(f"{quarantine}/table_name={table}"))
 
     parallel(write, SURVEY_TABLES)
-    stored = spark.read.option("basePath", quarantine).parquet(quarantine)
+    # With a schema of its own, a quarantine without any row can be read as well.
+    failures = load.assembled("dataHeader").rejects.schema["failures"]
+    schema = StructType([failures, StructField("table_name", StringType()), StructField("packet_id", LongType())])
+    stored = spark.read.schema(schema).option("basePath", quarantine).parquet(quarantine)
     return (stored.select("table_name", "packet_id", F.explode("failures").alias("f"))
             .groupBy("table_name", "packet_id", F.col("f.field").alias("field"),
                      F.col("f.raw_value").alias("raw_value"), F.col("f.reason").alias("reason"))

@@ -13,6 +13,7 @@ from sagebrush.functions.geometry import make_point, parse_wkt_point, to_ewkt
 from sagebrush.functions.text import clean_cell, format_double, na_to_null, strip_control
 from sagebrush.operators.assemble import rename_aliases
 from sagebrush.operators.integrity import drop_orphans, exclude_keys
+from sagebrush.operators.spatial import RasterGrid, pixel_of
 from sagebrush.sources.csv import header_names, latin1_to_cp1252
 from sagebrush.sources.workbook import first_sheet_rows
 from pyspark.sql.types import StringType
@@ -161,3 +162,13 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert ("hot", n // 3) not in orphans and ("k2", sum(1 for _, k in rows if k == "k2")) in orphans
     dup = {(r.PrimaryKey, r.reason, r.rows, r.packets) for r in check_primary_key(header).collect()}
     assert dup == {("hot", "duplicate_key", 2, 2)}
+
+
+def test_pixel_just_below_an_edge(spark):
+    grid = RasterGrid(x0="-125", y0="49", pixel="0.05", cols=480, rows=360)
+    points = [(-112.95000000001, 40.0, 240), (-112.95, 40.0, 241), (-125.0, 40.0, 0), (-125.01, 40.0, None)]
+    df = spark.createDataFrame([p[:2] for p in points], "x double, y double")
+    row, col = pixel_of(F.col("x"), F.col("y"), grid)
+    found = df.select(row.alias("row"), col.alias("col")).collect()
+    assert [r.col for r in found] == [p[2] for p in points]
+    assert found[0].row == 180
