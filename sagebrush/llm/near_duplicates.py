@@ -29,6 +29,8 @@ from sagebrush.session import materialize
 SHINGLE = 5
 BANDS, ROWS = 32, 8
 PLACES = BANDS * ROWS
+#: Arrivals of a batch of texts that are drawn at once.
+ARRIVALS = 1 << 20
 
 
 def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -45,8 +47,11 @@ def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray,
     short = np.flatnonzero(lengths < SHINGLE)
     owners = np.append(owners, short)
     shingles = np.append(shingles, np.array([int.from_bytes(digests[i][:8], "little") for i in short], np.uint64))
-    order = np.lexsort((shingles, owners))
+    order = np.argsort(owners, kind="stable")
     owners, shingles = owners[order], shingles[order]
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        shingles[a:b].sort()
     new = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (shingles[1:] != shingles[:-1])))
     counts = np.diff(np.append(new, len(owners)))
     return owners[new], shingles[new], 1 + np.log(counts), digests
@@ -57,19 +62,25 @@ def signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray, te
     first = np.full(texts * PLACES, np.inf)
     claimed = np.zeros(texts * PLACES, np.uint64)
     latest = np.full(texts, np.inf)
-    times, arrival = np.zeros(len(owners)), 0
+    times, arrival, burst = np.zeros(len(owners)), 1, 1
     while len(owners):
-        arrival += 1
-        drawn = mixed(shingles + np.uint64(arrival * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        times = times - np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weights
-        going = times < latest[owners]
-        owners, shingles, weights, times = owners[going], shingles[going], weights[going], times[going]
-        places = owners * PLACES + (mixed(drawn[going]) % np.uint64(PLACES)).astype(np.int64)
-        # Latest first, so that of several arrivals at a place the earliest is written last.
-        order = np.argsort(-times, kind="stable")
-        order = order[times[order] < first[places[order]]]
-        first[places[order]], claimed[places[order]] = times[order], shingles[order]
+        # The next few arrivals of every shingle that can still be early enough.
+        steps = np.arange(arrival, arrival + burst, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        drawn = mixed(shingles[:, None] + steps)
+        waits = -np.log(((drawn >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weights[:, None]
+        waits[:, 0] += times
+        arrivals = np.cumsum(waits, axis=1)
+        who, which = np.nonzero(arrivals < latest[owners][:, None])
+        came = arrivals[who, which]
+        places = owners[who] * PLACES + (mixed(drawn[who, which]) % np.uint64(PLACES)).astype(np.int64)
+        np.minimum.at(first, places, came)
+        earliest = came == first[places]
+        claimed[places[earliest]] = shingles[who[earliest]]
         latest = first.reshape(texts, PLACES).max(axis=1)
+        going = arrivals[:, -1] < latest[owners]
+        owners, shingles, weights, times = owners[going], shingles[going], weights[going], arrivals[going, -1]
+        arrival += burst
+        burst = min(2 * burst, 1 + ARRIVALS // max(1, len(owners)))
     return claimed.reshape(texts, PLACES)
 
 
