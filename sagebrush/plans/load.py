@@ -11,17 +11,17 @@ Per survey table and packet the load counts
   not among the packet's header keys;
 * ``rows_loaded``: what remains, so the five add up.
 
-:func:`run_load` stores the loaded rows: one table per dictionary table under
-a target folder, partitioned by ``packet_id`` and overwritten per packet, so
-a rerun or a re-delivery replaces a packet's rows instead of appending them
-twice.  Rejected rows go whole to a quarantine table, header-key violations
-to a check table, and one ledger row per packet and table is written after
-the packet's tables.
+:func:`run_load` stores the loaded rows.  Every load writes a part of its own in each
+table, and last the packets it covered; a packet's rows are those of the latest load
+that covered it.  So a rerun or a re-delivery replaces all of a packet's rows, also in
+tables that it no longer has rows for, and a load that fails changes nothing that
+:func:`stored_rows` reads.  One load at a time may write to a target.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -148,19 +148,28 @@ def read_stored(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def write_packets(df: DataFrame, path: str, cluster: tuple[str, ...] | None = ("packet_id",)
-                  ) -> None:
-    """Overwrite the packets present in ``df``; other packets stay.
+def stored_rows(spark, target: str, table: str, folder: str | None = None) -> DataFrame | None:
+    """Rows of ``table`` under ``target`` that no later load replaced, or None before the
+    first load has ended.  ``folder`` names another folder with the table's rows, such as
+    ``_quarantine/<table>``."""
+    loads = read_stored(spark, f"{target}/_loads")
+    if loads is None or not path_exists(spark, f"{target}/{folder or table}"):
+        return None
+    live = (loads.where(F.col("table_name") == table).groupBy("packet_id")
+            .agg(F.max_by("load_id", "load_no").alias("load_id")))
+    rows = spark.read.parquet(f"{target}/{folder or table}")
+    same = rows["packet_id"].eqNullSafe(live["packet_id"]) & (rows["load_id"] == live["load_id"])
+    return rows.join(live, same, "left_semi").drop("load_id")
 
-    Rows are first range-partitioned on ``cluster`` (packet first) so each
-    task writes a few packets' files rather than one file for every packet
-    it holds; a second cluster column splits a very large packet over
-    several tasks.  Pass ``cluster=None`` for rows already ordered by packet.
-    """
-    if cluster:
-        df = df.repartitionByRange(*cluster)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("packet_id").parquet(path))
+
+def load_ledger(spark, target: str) -> DataFrame:
+    """Rows loaded per packet and table by the latest load of each."""
+    loads = spark.read.parquet(f"{target}/_loads")
+    live = loads.groupBy("packet_id", "table_name").agg(F.max_by("load_id", "load_no").alias("load_id"))
+    ledger = spark.read.parquet(f"{target}/_ledger")
+    same = (ledger["packet_id"].eqNullSafe(live["packet_id"]) & (ledger["table_name"] == live["table_name"])
+            & (ledger["load_id"] == live["load_id"]))
+    return ledger.join(live, same, "left_semi").drop("load_id")
 
 
 def child_rid_order(table: str, columns: list[str]) -> list[str]:
@@ -168,14 +177,10 @@ def child_rid_order(table: str, columns: list[str]) -> list[str]:
     return ["_first_arrival", "packet_id", *rest]
 
 
-def with_rids(spark, rows: DataFrame, table: str, stored: DataFrame | None,
-              arrivals: DataFrame) -> DataFrame:
-    """Row ids continuing from the largest stored id of other packets, in
-    packet arrival order, then ``packet_id``, then the table's sort key."""
-    start = 0
-    if stored is not None and "rid" in stored.columns:
-        others = stored.join(rows.select("packet_id").distinct(), "packet_id", "left_anti")
-        start = others.agg(F.max("rid")).first()[0] or 0
+def with_rids(rows: DataFrame, table: str, others: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """Row ids continuing from the largest id in ``others``, the stored rows of other
+    packets, in packet arrival order, then ``packet_id``, then the table's sort key."""
+    start = 0 if others is None else others.agg(F.max("rid")).first()[0] or 0
     ordered = rows.join(arrivals.withColumnRenamed("first_arrival", "_first_arrival"),
                         "packet_id", "left")
     with_id = assign_ids(ordered, child_rid_order(table, rows.columns), start)
@@ -198,61 +203,59 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
 
     Layout: ``<target>/<table>`` (loaded rows, ``rid`` for child tables),
     ``<target>/_quarantine/<table>`` (rejected rows, raw cells, failures and
-    repeat count), ``<target>/_key_checks/header_keys`` (header key violations
-    over stored and new rows) and ``<target>/_ledger`` (one row per packet and
-    table).  Every write replaces only the packets of this load; the header
-    table is written first and the ledger last.
+    repeat count) and ``<target>/_ledger`` (one row per packet and table), each with a
+    part for every load; ``<target>/_key_checks/header_keys`` (header key violations
+    over stored and new rows); ``<target>/_loads`` (the packets and tables each load
+    covered), written last.  Read tables with :func:`stored_rows`.
     """
     spark = load.zone.spark
     ensure_checkpoint_dir(spark)
     arrivals = packet_arrival(load.zone.packet_files)
     load.specs  # resolve the dictionary once, before the concurrent jobs
+    load_id = f"load-{uuid.uuid4().hex}"
     staged = dict(zip(load.tables, parallel(
         lambda t: load.staged(t).checkpoint(eager=True), load.tables)))
-    reporting = ThreadPoolExecutor(max_workers=1)
-    report_job = reporting.submit(
-        lambda: _union([load.report(t, staged[t]) for t in load.tables]).checkpoint(eager=True))
+    report = _union([load.report(t, staged[t]) for t in load.tables]).checkpoint(eager=True)
+    covered = arrivals if load.packets is None else load.packets
+    covered = covered.select("packet_id").union(report.select("packet_id")).distinct().checkpoint(eager=True)
+
+    def write(df: DataFrame, folder: str) -> None:
+        df.write.parquet(f"{target}/{folder}/load_id={load_id}")
 
     def loaded(table: str) -> DataFrame:
         rows = (staged[table].where(~F.col("_rej") & ~F.col("_orphan"))
                 .select("packet_id", *load.assembled(table).columns))
         return strip_text_columns(rows)
 
-    def quarantine(table: str) -> None:
-        rejects = (staged[table].where(F.col("_rej"))
-                   .select("packet_id", F.col("_raw").alias("raw"),
-                           F.col(A.FAILURES).alias("failures"), F.col("_n").alias("repeats")))
-        write_packets(rejects, f"{target}/_quarantine/{table}")
+    def others(table: str) -> DataFrame | None:
+        rows = stored_rows(spark, target, table)
+        return None if rows is None else rows.join(covered, "packet_id", "left_anti")
 
     def store(table: str) -> None:
-        path = f"{target}/{table}"
         rows = loaded(table)
         if table in CHILD_TABLES:
-            rows = with_rids(spark, rows, table, read_stored(spark, path), arrivals)
-            write_packets(rows, path, cluster=None)
-        else:
-            write_packets(rows, path, cluster=("packet_id", I.KEY))
-        quarantine(table)
+            rows = with_rids(rows, table, others(table), arrivals)
+        write(rows, table)
+        write(staged[table].where(F.col("_rej"))
+              .select("packet_id", F.col("_raw").alias("raw"), F.col(A.FAILURES).alias("failures"),
+                      F.col("_n").alias("repeats")), f"_quarantine/{table}")
+
+    def check_header_keys() -> None:
+        keys, stored = loaded(HEADER).select("packet_id", I.KEY), others(HEADER)
+        if stored is not None:
+            keys = keys.unionByName(stored.select("packet_id", I.KEY))
+        I.check_primary_key(keys).write.mode("overwrite").parquet(f"{target}/_key_checks/header_keys")
 
     if HEADER in load.tables:
-        header_path = f"{target}/{HEADER}"
-        new_headers = loaded(HEADER)
-        stored_headers = read_stored(spark, header_path)
-        # Key check before writing: new header rows against stored rows of other packets.
-        keys_now = new_headers.select("packet_id", I.KEY)
-        if stored_headers is not None:
-            keys_now = keys_now.unionByName(
-                stored_headers.join(new_headers.select("packet_id").distinct(), "packet_id",
-                                    "left_anti").select("packet_id", I.KEY))
-        I.check_primary_key(keys_now).write.mode("overwrite").parquet(f"{target}/_key_checks/header_keys")
-        store(HEADER)
-    parallel(store, [t for t in load.tables if t != HEADER])
-    report = report_job.result()
-    reporting.shutdown()
-
-    ledger = report.select("packet_id", "table_name", "rows_loaded",
-                           utc_instant(loaded_at).alias("loaded_at"))
-    write_packets(ledger, f"{target}/_ledger")
+        check_header_keys()
+    parallel(store, load.tables)
+    write(report.select("packet_id", "table_name", "rows_loaded", utc_instant(loaded_at).alias("loaded_at")),
+          "_ledger")
+    earlier = read_stored(spark, f"{target}/_loads")
+    load_no = 1 + (0 if earlier is None else earlier.agg(F.max("load_no")).first()[0] or 0)
+    (covered.select("packet_id", F.explode(F.array(*map(F.lit, load.tables))).alias("table_name"),
+                    F.lit(load_id).alias("load_id"), F.lit(load_no).cast("bigint").alias("load_no"))
+     .write.mode("append").parquet(f"{target}/_loads"))
     return report
 
 
