@@ -36,9 +36,11 @@ def to_double(c: Column) -> tuple[Column, Column]:
 def to_bigint(c: Column) -> tuple[Column, Column]:
     t = strip_unicode(c)
     as_double = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    whole = as_double == F.floor(as_double)
+    # The double has the range and the decimal the digits to tell whole values.
+    exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
+    whole = (as_double == F.floor(as_double)) & (exact == F.floor(exact))
     value = (F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-             .when(whole, as_double.try_cast("bigint")))
+             .when(whole, exact.try_cast("bigint")))
     return value, c.isNotNull() & value.isNull()
 
 
