@@ -8,7 +8,8 @@ length are compared, which extends the hits to the maximal exact repeats.
 
 Hashes travel packed, one row for each batch of texts and range of hash values, so a
 window costs a few bytes in a shuffle, and a range holds about as many windows at any
-size of the corpus.
+size of the corpus.  Half a hash is enough to find anchors, as a false one only has more
+windows compared; windows of full length decide what is removed and keep all 64 bits.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ RANGE_BYTES = 12_000_000
 _PACKED = "part int, batch bigint, keys binary, stops binary, hashes binary, places binary"
 
 
-def _pack(keys: np.ndarray, stops: np.ndarray, hashes: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+def _pack(keys: np.ndarray, stops: np.ndarray, hashes: np.ndarray, places: np.ndarray, parts: int,
+          kept: type = np.uint64) -> pa.RecordBatch:
     """Rows of :data:`_PACKED`: the windows with these hashes, by range of hash values.
-    32 more bits of the hash tell windows of a range apart."""
+    The low bits that fit ``kept`` tell windows of a range apart."""
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    low, places = hashes[order].astype(np.uint32), places[order].astype(np.uint32)
+    low, places = hashes[order].astype(kept), places[order].astype(np.uint32)
     batch = int(np.bitwise_xor.reduce(keys * np.arange(1, 2 * len(keys), 2))) if len(keys) else 0
     rows = [(at, batch, keys.tobytes(), stops.astype(np.uint32).tobytes(), low[a:b].tobytes(),
              np.diff(places[a:b], prepend=np.uint32(0)).tobytes())
@@ -42,11 +44,11 @@ def _pack(keys: np.ndarray, stops: np.ndarray, hashes: np.ndarray, places: np.nd
                                       ["part", "batch", "keys", "stops", "hashes", "places"])
 
 
-def _repeated(table: pa.Table) -> list[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+def _repeated(table: pa.Table, kept: type = np.uint64) -> list[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
     """Per packed row its keys, ends of texts, and the places of windows that occur
     elsewhere in the range."""
     rows = table.to_pylist()
-    hashes = np.concatenate([np.frombuffer(row["hashes"], np.uint32) for row in rows])
+    hashes = np.concatenate([np.frombuffer(row["hashes"], kept) for row in rows])
     order = np.argsort(hashes, kind="stable")
     equal = hashes[order[1:]] == hashes[order[:-1]]
     repeated = np.zeros(len(hashes), bool)
@@ -69,11 +71,11 @@ def anchor_blocks(texts: DataFrame, block: int, window: int, parts: int) -> Data
         whole = whole_windows(stops, block)
         whole &= np.repeat(lengths >= window, lengths)[:len(whole)]
         return _pack(batch.column(0).to_numpy(), stops, rolling_hashes(hashes, block)[whole],
-                     np.flatnonzero(whole), parts)
+                     np.flatnonzero(whole), parts, np.uint32)
 
     def match(table: pa.Table) -> pa.Table:
         keys, blocks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, owners, stops, places in _repeated(table):
+        for _, owners, stops, places in _repeated(table, np.uint32):
             text = np.searchsorted(stops, places, side="right")
             within = places - np.append(0, stops)[text]
             reference = within % block == 0

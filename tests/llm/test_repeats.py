@@ -40,6 +40,16 @@ def test_removes_what_a_count_of_all_windows_finds(spark, window):
     assert [found[i] for i in range(len(texts))] == plain(texts, window)
 
 
+def test_different_windows_of_many_are_never_taken_for_repeats(spark):
+    pick = random.Random(9)
+    words = [f"w{i}" for i in range(150)]  # runs of three words recur, those of five hardly do
+    texts = [" ".join(pick.choices(words, k=10_000)) for _ in range(100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeats(df, 5).collect()}
+    wrong = [i for i, expected in enumerate(plain(texts, 5)) if found[i] != expected]
+    assert not wrong
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
