@@ -7,7 +7,7 @@ result as Parquet and reads it again as the next one's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sagebrush.llm import languages, near_duplicates, packing, repeats, toxicity
 from sagebrush.llm.batches import read_table
@@ -30,9 +30,16 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id"), "doc_id", "left_anti")
+    """Keep one row of each class of near duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text, so a document that was delivered twice stays
+    once, and different texts under one id are compared like any others.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(keyed, key="row_key").distinct()
+    kept = (keyed.select("doc_id", "row_key").join(classes, "row_key").groupBy("class_id")
+            .agg(F.min(F.struct("doc_id", "row_key")).alias("kept")).select("kept.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
