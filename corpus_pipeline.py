@@ -24,9 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the corpus's languages."""
-    found = languages.identify_languages(docs, languages.learn_languages(docs))
-    return docs.join(found.where(found["lang_pred"] == languages.UNKNOWN), "doc_id", "left_anti")
+    """Drop documents in none of the corpus's languages.  If no language could be
+    learned, all stay."""
+    learned = languages.learn_languages(docs)
+    if not learned.languages:
+        return docs
+    found = languages.identify_languages(docs, learned)
+    foreign = (F.col("lang_pred") == languages.UNKNOWN) | (F.col("lang_known") < learned.least_known)
+    return docs.join(found.where(foreign), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

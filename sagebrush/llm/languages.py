@@ -27,6 +27,9 @@ PROBES = 3
 #: Documents to learn each language from, and n-grams kept for each.
 TRAINING_DOCUMENTS = 600
 GRAMS = 30_000
+#: A text is in a language if that holds this part of the share of n-grams that it holds
+#: of nearly all texts it was learned from.
+FAMILIAR = 0.5
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                          0xD6E8FEB86659FD93], np.uint64)
@@ -51,6 +54,7 @@ def probes(hashed: np.ndarray) -> list[np.ndarray]:
 class LanguageFilter:
     languages: list[str]  # bit by bit, the most frequent first
     masks: np.ndarray
+    least_known: float = 0.0  # share of n-grams that its language holds of any text in one
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
@@ -68,12 +72,13 @@ class LanguageFilter:
         return np.array([(self.masks >> np.uint64(bit) & np.uint64(1)).mean() ** PROBES
                          for bit in range(len(self.languages))])
 
-    def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
-        """The language with most n-grams, the more frequent one on a tie, and its
-        share of all languages' n-grams.  ``und`` and 0 for a text without letters."""
+    def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float, float]:
+        """The language with most n-grams, the more frequent one on a tie, its share of
+        all languages' n-grams, and the share of the text's n-grams that it holds.
+        ``und`` and 0 for a text without letters."""
         hashed = gram_hashes(text or "")
         if not len(hashed) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         first, *others = probes(hashed)
         held = self.masks[first]
         for slots in others:
@@ -81,7 +86,7 @@ class LanguageFilter:
         counts = np.array([np.count_nonzero(held & np.uint64(1 << bit)) for bit in range(len(self.languages))])
         true = np.maximum(0, (counts - len(hashed) * chance) / (1 - np.minimum(chance, 0.99)))
         best = int(np.argmax(true))
-        return self.languages[best], float(true[best] / max(true.sum(), 1e-9))
+        return self.languages[best], float(true[best] / max(true.sum(), 1e-9)), float(true[best] / len(hashed))
 
 
 def learn_languages(labelled: DataFrame) -> LanguageFilter:
@@ -116,24 +121,32 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     table["share"] = table["documents"] / table["lang"].map(sampled).astype(float)
     highest = table.groupby("gram")["share"].transform("max")
     table = table[table["share"] * 4 > highest].sort_values(["share", "gram"], ascending=[False, True])
-    return LanguageFilter.build({
+    learned = LanguageFilter.build({
         name: table.loc[table["lang"] == name, "gram"].to_numpy(np.int64)[:GRAMS].view(np.uint64)
         for name in languages})
+    known = (identify_languages(sample, learned, "lang").where("lang = lang_pred")
+             .groupBy("lang").agg(F.percentile_approx("lang_known", 0.01).alias("known")).collect())
+    learned.least_known = FAMILIAR * min((row["known"] for row in known), default=0.0)
+    return learned
 
 
 def identify_languages(documents: DataFrame, languages: LanguageFilter, key: str = "doc_id") -> DataFrame:
-    """``key``, ``lang_pred`` and ``lang_score`` of every whole ``text``.  Repeated rows stay."""
+    """``key``, ``lang_pred``, ``lang_score`` and ``lang_known`` of every whole ``text``:
+    its language, and that language's share of all languages' n-grams and of the text's.
+    Repeated rows stay."""
     shared = documents.sparkSession.sparkContext.broadcast(languages)
     chance = languages.false_positives()
 
     def identify(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shared.value.predict(text, chance) for text in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array([name for name, _ in found], pa.string()),
-                                           pa.array([score for _, score in found], pa.float64())],
-                                          ["key", "lang_pred", "lang_score"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array([name for name, _, _ in found], pa.string()),
+                                           pa.array([score for _, score, _ in found], pa.float64()),
+                                           pa.array([known for *_, known in found], pa.float64())],
+                                          ["key", "lang_pred", "lang_score", "lang_known"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return (map_batches(documents.select(key, "text"), identify, f"key {kind}, lang_pred string, lang_score double")
+    return (map_batches(documents.select(key, "text"), identify,
+                        f"key {kind}, lang_pred string, lang_score double, lang_known double")
             .withColumnRenamed("key", key))
 
 
