@@ -1,22 +1,21 @@
-"""Near-duplicate embeddings by graph search.
-
-Vectors of one label are dealt to their two nearest centres, so that shards overlap.
-Each shard builds a flat graph: every vector keeps those of its nearest neighbours that
-no kept one is much closer to (robust pruning).  The adjacency lists that a vector got
-in its shards are united.  Then every vector is searched from its shard's medoids: a
-greedy walk leads to its neighbourhood, and the search widens from there over all
-vectors in range.  Walks that end elsewhere start again at the vector itself.  Each
-link is checked in double precision.
-
-Equal vectors are searched once and counted as often as they occur.  A shard of too
-many vectors is cut into blocks, and each pair of blocks is searched on its own.
+"""Near-duplicate embeddings by comparison within overlapping shards.
+
+Vectors of one label are dealt to their nearest centres, so that shards overlap.  No two
+centres are close to each other, so a tight group of vectors is not torn apart.  An audit
+compares a sample with all vectors of its label and finds to how many centres each must
+go for linked vectors to meet.
+
+In a shard all vectors are compared, in double precision.  A shard of too many vectors is
+cut into blocks, and each pair of blocks is compared on its own.  A shard returns counts of
+links and the smallest linked id, never the pairs.  Equal vectors are compared once and
+counted as often as they occur.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sagebrush.llm.batches import map_batches, read_table
 from sagebrush.llm.components import connected_components
@@ -26,70 +25,12 @@ from sagebrush.session import materialize
 SHARD, BLOCK = 500, 1500
 #: Centres of one label at most; beyond it shards grow and are cut into blocks.
 CENTRES = 256
-#: Nearest neighbours considered and kept, and how much closer a kept one must be.
-NEAREST, DEGREE, ALPHA = 48, 16, 1.2
-#: The search goes on through vectors this much below the threshold.
-MARGIN = 0.15
-
-
-def prune(units: np.ndarray) -> np.ndarray:
-    """The neighbours that each row keeps, padded with the row itself."""
-    size, width = len(units), min(NEAREST, len(units) - 1)
-    kept = np.repeat(np.arange(size)[:, None], DEGREE, axis=1)
-    for start in range(0, size if width else 0, 500):
-        rows = np.arange(start, min(size, start + 500))
-        close = units[rows] @ units.T
-        close[np.arange(len(rows)), rows] = -np.inf
-        near = np.argsort(-close, axis=1, kind="stable")[:, :width]
-        away = 1 - np.take_along_axis(close, near, axis=1)
-        between = 1 - np.einsum("nid,njd->nij", units[near], units[near])
-        left = np.ones(near.shape, bool)
-        for turn in range(DEGREE):
-            some = left.any(axis=1)
-            first = left.argmax(axis=1)
-            kept[rows[some], turn] = near[some, first[some]]
-            left &= ALPHA * between[np.arange(len(rows)), first] > away
-            left[np.arange(len(rows)), first] = False
-    return kept
-
-
-def search(units: np.ndarray, graph: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows in range of each other, the smaller first, found over ``graph``
-    (neighbours of each row, padded with the row itself)."""
-    size = len(units)
-    # Medoids: the row nearest to the mean, then rows far from those before.
-    medoids = [int(np.argmax(units @ units.mean(axis=0)))]
-    while len(medoids) < min(8, size):
-        medoids.append(int(np.argmin((units @ units[medoids].T).max(axis=1))))
-    at = np.array(medoids)[np.argmax(units @ units[medoids].T, axis=1)]
-    best = np.einsum("nd,nd->n", units, units[at])
-    moving = np.arange(size)
-    while len(moving):
-        ahead = graph[at[moving]]
-        close = np.einsum("nrd,nd->nr", units[ahead], units[moving])
-        pick = close.argmax(axis=1)
-        better = close[np.arange(len(moving)), pick] > best[moving] + 1e-12
-        moving, pick, ahead, close = moving[better], pick[better], ahead[better], close[better]
-        at[moving] = ahead[np.arange(len(moving)), pick]
-        best[moving] = close[np.arange(len(moving)), pick]
-    at = np.where(best < 1 - 1e-9, np.arange(size), at)
-    seen = np.zeros((size, size), bool)
-    query, node = np.arange(size), at
-    seen[query, node] = True
-    found = [(query[query != node], node[query != node])]
-    while len(query):
-        query, node = np.repeat(query, graph.shape[1]), graph[node].ravel()
-        fresh = np.unique(query[~seen[query, node]] * size + node[~seen[query, node]])
-        query, node = np.divmod(fresh, size)
-        seen[query, node] = True
-        close = np.einsum("nd,nd->n", units[query], units[node])
-        found.append((query[close >= threshold], node[close >= threshold]))
-        query, node = query[close >= threshold - MARGIN], node[close >= threshold - MARGIN]
-    query, node = (np.concatenate(side) for side in zip(*found))
-    pairs = np.unique(np.minimum(query, node) * size + np.maximum(query, node))
-    query, node = np.divmod(pairs, size)
-    linked = (query != node) & (np.einsum("nd,nd->n", units[query], units[node]) >= threshold)
-    return query[linked], node[linked]
+#: Centres differ in cosine from each other by this much more than linked vectors.
+MARGIN = 0.1
+#: Nearest centres that a vector goes to at least, and the share of links that must meet.
+REACH, MET = 2, 0.95
+#: Every so many ids one is audited, and so many vectors of a label at least; this many at once.
+AUDIT_EVERY, AUDIT_LEAST, AUDIT_AT_ONCE = 50, 1000, 20_000
 
 
 def _matrix(column) -> np.ndarray:
@@ -108,64 +49,145 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
             .where("length > 0").select("vec_id", "label", F.transform("values", lambda x: x / F.col("length")).alias("unit")))
 
 
-def deal_to_shards(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with a ``shard`` key, each under its two nearest centres, blocks of
-    large shards paired.  Centres are vectors picked by a hash."""
-    many = {row["label"]: row["count"] for row in vectors.groupBy("label").count().collect()}
+def _chosen(many: dict[int, int], wanted: dict[int, float], salt: int):
+    """Whether a hash picks a vector, so that about ``wanted`` of each label are."""
     spread, bound = 1 << 30, F.lit(0)
     for label, count in many.items():
-        bound = F.when(F.col("label") == label, int(min(1, min(CENTRES, 1 + count // SHARD) / count) * spread)).otherwise(bound)
-    picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(spread)) < bound).select("label", "unit").collect()
-    centres = {label: np.array([row["unit"] for row in picked if row["label"] == label]) for label in many}
+        bound = F.when(F.col("label") == label, int(min(1, wanted[label] / count) * spread)).otherwise(bound)
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(spread)) < bound
+
+
+def pick_centres(vectors: DataFrame, many: dict[int, int], threshold: float) -> dict[int, np.ndarray]:
+    """Centres of each label: vectors picked by a hash, without those close to another."""
+    wanted = {label: min(CENTRES, 1 + count // SHARD) for label, count in many.items()}
+    picked = vectors.where(_chosen(many, wanted, 1)).select("id", "label", "unit").collect()
+    centres = {}
+    for label in many:
+        kept = []
+        for row in sorted((row for row in picked if row["label"] == label), key=lambda row: row["id"]):
+            if not kept or (np.array(kept) @ row["unit"]).max() < threshold - MARGIN:
+                kept.append(row["unit"])
+        centres[label] = np.array(kept)
+    return centres
+
+
+def _ranks(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each row the place of every centre among its nearest ones."""
+    return np.argsort(np.argsort(-(units @ centres.T), axis=1, kind="stable"), axis=1).astype(np.int16)
+
+
+def audit_reach(vectors: DataFrame, many: dict[int, int], centres: dict[int, np.ndarray],
+                threshold: float) -> dict[int, int]:
+    """To how many centres vectors of each label must go, so that :data:`MET` of all
+    links meet in a shard, and as many of a vector's own links on average."""
+    several = [label for label in many if len(centres[label]) > 1]
+    reach = {label: min(REACH, max(1, len(centres[label]))) for label in many}
+    if not several:
+        return reach
+    audited = vectors.where(F.col("label").isin(several)).where(
+        (F.col("id") % AUDIT_EVERY == 0) | _chosen(many, dict.fromkeys(many, AUDIT_LEAST), 2))
+    parts = 1 + audited.count() // AUDIT_AT_ONCE
+    found = {label: np.zeros((2, len(centres[label]))) for label in several}
+    for part in range(parts):
+        rows = audited.where(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(parts)) == part).select("id", "label", "unit").toArrow()
+        labels, ids, units = rows["label"].to_numpy(), rows["id"].to_numpy(), _matrix(rows["unit"])
+        sample = {label: (ids[labels == label], units[labels == label]) for label in several if (labels == label).any()}
+
+        def meet(batch: pa.RecordBatch) -> pa.RecordBatch:
+            columns = [np.zeros((3, 0), np.int64)]
+            batch_labels, batch_ids = batch.column(1).to_numpy(), batch.column(0).to_numpy()
+            for label in np.intersect1d(batch_labels, list(sample)).tolist():
+                own = np.flatnonzero(batch_labels == label)
+                theirs = _matrix(batch.column(2).take(pa.array(own)))
+                asked, known = sample[label]
+                one, other = np.nonzero((known @ theirs.T >= threshold) & (asked[:, None] != batch_ids[own]))
+                ranks, their_ranks = _ranks(known, centres[label]), _ranks(theirs, centres[label])
+                for at in range(0, len(one), 100_000):
+                    some = one[at:at + 100_000]
+                    needed = np.maximum(ranks[some], their_ranks[other[at:at + 100_000]]).min(axis=1)
+                    pairs, counts = np.unique(some * len(centres[label]) + needed, return_counts=True)
+                    some, needed = np.divmod(pairs, len(centres[label]))
+                    columns.append(np.array([asked[some], needed, counts]))
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(columns, axis=1)], ["id", "needed", "links"])
+
+        links = (map_batches(vectors.select("id", "label", "unit"), meet, "id bigint, needed bigint, links bigint")
+                 .groupBy("id", "needed").agg(F.sum("links").alias("links")))
+        shares = links.withColumn("share", F.col("links") / F.sum("links").over(Window.partitionBy("id")))
+        named = shares.join(audited.select("id", "label"), "id")
+        for row in named.groupBy("label", "needed").agg(F.sum("links").alias("links"), F.sum("share").alias("share")).collect():
+            found[row["label"]][:, row["needed"]] += row["links"], row["share"]
+    for label, counts in found.items():
+        if counts.any():
+            met = np.cumsum(counts, axis=1) / counts.sum(axis=1, keepdims=True)
+            reach[label] = max(reach[label], 1 + int(np.argmax((met >= MET).all(axis=0))))
+    return reach
+
+
+def deal_to_shards(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``vectors`` with a ``shard`` key, each under its nearest ``centres``, blocks of
+    large shards paired; ``own`` is a vector's block."""
+    many = {row["label"]: row["count"] for row in vectors.groupBy("label").count().collect()}
+    centres = pick_centres(vectors, many, threshold)
+    reach = audit_reach(vectors, many, centres, threshold)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         labels = batch.column(1).to_numpy()
-        nearest = np.zeros((batch.num_rows, 2), np.int32)
-        units = _matrix(batch.column(2)) if batch.num_rows else np.zeros((0, 1))
-        for label in np.unique(labels):
+        nearest = [[0]] * batch.num_rows
+        for label in np.unique(labels).tolist():
             if len(centres[label]) > 1:
                 rows = np.flatnonzero(labels == label)
-                nearest[rows] = np.argsort(-(units[rows] @ centres[label].T), axis=1)[:, :2]
-        rows = np.repeat(np.arange(batch.num_rows), 2)
-        twice = np.flatnonzero(np.append(True, (nearest.ravel()[1:] != nearest.ravel()[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)])
-        rows = rows[twice]
-        return pa.RecordBatch.from_arrays([*(c.take(pa.array(rows)) for c in batch.columns),
-                                           pa.array(nearest.ravel()[twice])], ["id", "label", "unit", "centre"])
-
-    dealt = materialize(map_batches(vectors.select("id", "label", "unit"), deal,
-                                    "id bigint, label int, unit array<double>, centre int"), "dealt-vectors")
+                close = _matrix(batch.column(2).take(pa.array(rows))) @ centres[label].T
+                for row, order in zip(rows, np.argsort(-close, axis=1, kind="stable")[:, :reach[label]].tolist()):
+                    nearest[row] = order
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest, pa.list_(pa.int32()))],
+                                          ["id", "label", "unit", "copies", "centres"])
+
+    dealt = map_batches(vectors.select("id", "label", "unit", "copies"), deal,
+                        "id bigint, label int, unit array<double>, copies bigint, centres array<int>")
+    dealt = materialize(dealt.withColumn("centre", F.explode("centres")), "dealt-vectors")
     blocks = dealt.groupBy("label", "centre").agg((F.lit(1) + F.floor(F.count("*") / BLOCK)).alias("blocks"))
     own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (dealt.join(blocks, ["label", "centre"]).withColumn("own", own).withColumn("other", other)
-            .select("id", "unit", F.struct("label", "centre", F.least("own", "other").alias("low"),
-                                           F.greatest("own", "other").alias("high")).alias("shard")))
-
-
-def distinct_links(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Linked pairs ``a`` < ``b`` of different vectors (``id``, ``label``, ``unit``)."""
-    members = materialize(deal_to_shards(vectors), "shards")
-
-    def build(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        graph = prune(_matrix(table["unit"]))
-        return pa.table({"id": np.repeat(ids, DEGREE), "near": ids[graph.ravel()]})
-
-    lists = (members.groupBy("shard").applyInArrow(build, "id bigint, near bigint")
-             .groupBy("id").agg(F.collect_set("near").alias("near")))
-
+            .select("id", "unit", "copies", "centres", "own",
+                    F.struct("label", "centre", F.least("own", "other").alias("low"),
+                             F.greatest("own", "other").alias("high")).alias("shard")))
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first row that a chain of links leads to."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        front = np.array([start] if first[start] < 0 else [], int)
+        while len(front):
+            first[front] = start
+            front = np.flatnonzero(linked[front].any(axis=0) & (first < 0))
+    return first
+
+
+def count_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``others`` and ``first`` of linked vectors (``id``, ``label``, ``unit``,
+    ``copies``), once for each shard: how many vectors link that meet in no earlier
+    shard, and the smallest id that the shard's links lead to."""
     def find(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        order = np.argsort(ids)
-        near = [np.array(x) for x in table["near"].to_pylist()]
-        graph = np.repeat(np.arange(len(ids))[:, None], max(map(len, near)), axis=1)
-        for row, known in enumerate(near):
-            place = order[np.minimum(np.searchsorted(ids, known, sorter=order), len(ids) - 1)]
-            place = place[ids[place] == known]  # lists also name vectors of other shards
-            graph[row, :len(place)] = place
-        a, b = search(_matrix(table["unit"]), graph, threshold)
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-
-    return members.join(lists, "id").groupBy("shard").applyInArrow(find, "a bigint, b bigint").distinct()
+        table = table.sort_by("id")
+        ids, own, units = table["id"].to_numpy(), table["own"].to_numpy(), _matrix(table["unit"])
+        shard = table["shard"][0].as_py()
+        linked = units @ units.T >= threshold
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        nearest = _matrix(table["centres"]).astype(int)
+        under = np.zeros((len(ids), 1 + nearest.max()), np.float32)
+        under[np.arange(len(ids))[:, None], nearest] = 1
+        earlier = under[:, :shard["centre"]]
+        counted = linked & (earlier @ earlier.T == 0)
+        if shard["low"] != shard["high"]:
+            counted &= own[:, None] != own
+        some = linked.any(axis=1)
+        others = counted @ table["copies"].to_numpy().astype(float)
+        return pa.table({"id": ids[some], "others": others[some].astype(np.int64), "first": ids[first_linked(linked)][some]})
+
+    return (deal_to_shards(vectors, threshold).groupBy("shard")
+            .applyInArrow(find, "id bigint, others bigint, first bigint"))
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -178,11 +200,10 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame
     units = materialize(usable_vectors(embeddings), "unit-vectors")
     same = materialize(units.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                        "different-vectors")
-    pairs = materialize(distinct_links(same, threshold), "links")
-    ways = pairs.union(pairs.select("b", "a"))
-    others = (ways.join(same.select(F.col("id").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others")))
-    found = (same.join(others, "id", "left").join(connected_components(pairs), "id", "left")
+    links = materialize(count_links(same, threshold), "links")
+    others = links.groupBy("id").agg(F.sum("others").alias("others"))
+    chains = links.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    found = (same.join(others, "id", "left").join(connected_components(chains), "id", "left")
              .select("label", "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
     placed = units.join(materialize(found, "vector-links"), ["label", "unit"]).select("vec_id", "n_links", "component_id")

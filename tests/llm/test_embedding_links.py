@@ -29,3 +29,25 @@ def test_links_equal_those_of_all_pairs(spark):
         component = lower
     assert np.mean([found[i][1] == c for i, c in enumerate(component)]) > 0.98
     assert link_embeddings(df.limit(0)).count() == 0
+
+
+def test_links_of_a_large_tight_group_and_of_scattered_pairs(spark):
+    pick = np.random.default_rng(8)
+
+    def around(centres, cosine):
+        noise = pick.normal(size=centres.shape)
+        noise -= (noise * centres).sum(axis=1, keepdims=True) * centres
+        noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+        return cosine * centres + np.sqrt(1 - cosine ** 2) * noise
+
+    single = pick.normal(size=(1501, 64))
+    single /= np.linalg.norm(single, axis=1, keepdims=True)
+    group = around(np.repeat(single[:1], 4000, axis=0), 0.95 ** 0.5)
+    vectors = np.concatenate([group, single[1:], around(single[1:], 0.935)])
+    df = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in link_embeddings(df).collect()}
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    counts = np.array([found[i] for i in range(len(vectors))])
+    assert (counts <= expected).all()
+    assert counts[:4000].sum() >= 0.98 * expected[:4000].sum()
+    assert counts[4000:].sum() >= 0.9 * expected[4000:].sum()
