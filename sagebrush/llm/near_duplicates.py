@@ -4,7 +4,8 @@ Each shingle of five words arrives at random times, at a rate that is its weight
 claims a random place of the signature each time; a place keeps the shingle that came
 first.  Arrivals after all places are taken by earlier ones cannot matter, so a
 document's process stops there.  Two signatures agree in a place with the probability
-Jaccard similarity of the weighted shingles.
+Jaccard similarity of the weighted shingles.  All shingles of a document weigh the same,
+however often it repeats them, as pairs are judged by their sets of shingles.
 
 Signatures are cut into bands.  In a band's bucket all members are compared with one
 leader; those too far from it are compared with more leaders of their own in the next
@@ -35,7 +36,7 @@ ARRIVALS = 1 << 20
 
 def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     """Distinct shingles of all texts: the text each is from, its hash and its weight,
-    which grows with the logarithm of its count.  Also a digest of each text's words.
+    which is one whatever its count.  Also a digest of each text's words.
     A text of fewer than five words has one shingle, all its words."""
     hashes, stops = word_hashes(texts)
     starts = np.append(0, stops)[:-1]
@@ -53,8 +54,7 @@ def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray,
     for a, b in zip(bounds[:-1], bounds[1:]):
         shingles[a:b].sort()
     new = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (shingles[1:] != shingles[:-1])))
-    counts = np.diff(np.append(new, len(owners)))
-    return owners[new], shingles[new], 1 + np.log(counts), digests
+    return owners[new], shingles[new], np.ones(len(new)), digests
 
 
 def signatures(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:

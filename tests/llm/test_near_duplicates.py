@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from sagebrush.llm.components import connected_components
-from sagebrush.llm.near_duplicates import near_duplicate_classes, signatures
+from sagebrush.llm.near_duplicates import near_duplicate_classes, signatures, weighted_shingles
 
 
 def plain_classes(texts, threshold=0.8):
@@ -48,6 +48,15 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((rows[0] == rows[1]).mean() - expected) < 0.12
 
 
+def test_repeated_lines_do_not_change_a_signature():
+    pick = random.Random(6)
+    lines = [" ".join(f"w{pick.randint(0, 9999)}" for _ in range(40)) for _ in range(2)]
+    texts = [" ".join([lines[0]] * times + [lines[1]]) for times in (2, 100)]
+    owners, shingles, weights, _ = weighted_shingles(texts)
+    rows = signatures(owners, shingles, weights, 2)
+    assert (rows[0] == rows[1]).all()
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (205, 201)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
