@@ -1,7 +1,7 @@
 """Toxicity by a string-kernel support vector machine.
 
 The kernel compares two strings by the subsequences of four letters that they
-share, where a letter may be skipped between any two at a discount, so insults
+share, where up to two letters may be skipped between any two at a discount, so insults
 with inserted or swapped characters stay close to the plain ones.  Everything but
 letters is dropped inside words, and words of single letters are joined.
 
@@ -10,12 +10,14 @@ values with them into features, on which a linear support vector machine is trai
 Labels belong to whole texts; the words that surely prefer toxic texts stand for these.
 Sentences and documents are as toxic as their most toxic word.  The decision is a
 weighted sum of kernel values with fixed strings, hence a sum of one weight per
-subsequence: scoring looks these weights up and never compares strings.
+subsequence: scoring looks these weights up and never compares strings.  A word that
+occurs several times among the texts at hand is scored once.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +28,11 @@ from sagebrush.llm.batches import held_out, map_batches, read_table
 from sagebrush.llm.characters import SPACE, code_points, letter_table
 
 #: Offsets of a subsequence's letters, and its weight: half for each skipped letter.
-SUBSEQUENCES = [((0, 1, 2, 3), 1.0), ((0, 2, 3, 4), 0.5), ((0, 1, 3, 4), 0.5),
-                ((0, 1, 2, 4), 0.5), ((0, 2, 4, 6), 0.125)]
+SUBSEQUENCES = [((0, *(int(at) for at in np.cumsum(steps))), 0.5 ** (sum(steps) - 3))
+                for steps in itertools.product((1, 2, 3), repeat=3)]
+REACH = max(offsets[-1] for offsets, _ in SUBSEQUENCES)
 #: Slots for the weights of subsequences.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 #: Landmarks: at most so many telling words, and as many harmless ones close to them.
 LANDMARKS = 200
 #: Harmless words to train on: those closest to the telling ones.
@@ -83,15 +86,15 @@ def subsequence_slots(codes: np.ndarray) -> list[tuple[np.ndarray, float]]:
     """For each kind of subsequence its slot at each place, -1 where it would leave
     the word, and its weight."""
     size = len(codes)
-    padded = np.append(codes, np.full(6, SPACE, np.uint32)).astype(np.uint64)
+    padded = np.append(codes, np.full(REACH, SPACE, np.uint32)).astype(np.uint64)
     hashed = [padded * multiplier for multiplier in _MULTIPLIERS]
     inside = {0: np.ones(size, bool)}  # the space before a word counts as its first letter
-    for span in range(1, 7):
+    for span in range(1, REACH + 1):
         inside[span] = inside[span - 1] & (padded[span:span + size] != SPACE)
     found = []
     for offsets, weight in SUBSEQUENCES:
         total = sum(h[offset:offset + size] for h, offset in zip(hashed, offsets))
-        slots = (total * _MULTIPLIERS[0] >> np.uint64(42)).astype(np.int32)
+        slots = (total * _MULTIPLIERS[0] >> np.uint64(40)).astype(np.int32)
         slots[~inside[offsets[-1]]] = -1
         found.append((slots, weight))
     return found
@@ -103,11 +106,26 @@ def weight_table(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return table
 
 
+def distinct_words(cut: Words) -> tuple[Words, np.ndarray]:
+    """Each different word once, and which of them every word is."""
+    lengths = np.diff(np.append(cut.starts, len(cut.codes)))
+    within = np.arange(len(cut.codes)) - np.repeat(cut.starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(initial=0) + 1, _MULTIPLIERS[0]))
+    hashed = np.add.reduceat((cut.codes + np.uint64(1)) * powers[within], cut.starts)
+    _, first, which = np.unique(hashed, return_index=True, return_inverse=True)
+    starts = np.cumsum(lengths[first]) - lengths[first]
+    taken = np.repeat(cut.starts[first] - starts, lengths[first]) + np.arange(lengths[first].sum())
+    return Words(cut.codes[taken], starts, np.arange(len(starts))), which
+
+
 def word_decisions(cut: Words, table: np.ndarray) -> np.ndarray:
+    if not len(cut.starts):
+        return np.zeros(0, np.float32)
+    cut, which = distinct_words(cut)
     values = np.zeros(len(cut.codes), np.float32)
     for slots, weight in subsequence_slots(cut.codes):
         values += np.float32(weight) * table[slots]
-    return cut.sums(values) * cut.scale()
+    return (cut.sums(values) * cut.scale())[which]
 
 
 @dataclass
@@ -212,9 +230,18 @@ def fit(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     root = (vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))).astype(np.float32)
 
+    mapped = marks.T @ root
+
     def features(chosen: np.ndarray) -> np.ndarray:
-        return np.concatenate([subsequence_counts([words[i] for i in chosen[at:at + 1000]], place, len(slots)) @ marks.T @ root
-                               for at in range(0, len(chosen), 1000)])
+        found = []
+        for at in range(0, len(chosen), 1000):
+            cut = cut_words([words[i] for i in chosen[at:at + 1000]])
+            values = np.zeros((len(cut.codes), mapped.shape[1]), np.float32)
+            for asked, weight in subsequence_slots(cut.codes):
+                hit = np.flatnonzero(place[asked] < len(slots))
+                values[hit] += np.float32(weight) * mapped[place[asked[hit]]]
+            found.append(np.add.reduceat(values, cut.starts[cut.firsts]) * cut.scale()[cut.firsts][:, None])
+        return np.concatenate(found)
 
     machine = train_machine(np.concatenate([features(np.array(telling)), features(near)]),
                             np.arange(len(telling) + len(near)) < len(telling))

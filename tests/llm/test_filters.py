@@ -5,7 +5,8 @@ from collections import Counter
 
 from sagebrush.llm.languages import identify_languages, learn_languages
 from sagebrush.llm.quality import Page, apply_rules
-from sagebrush.llm.toxicity import score_toxicity, train_toxicity
+from sagebrush.llm.toxicity import (cut_words, landmark_weights, score_toxicity, train_toxicity, weight_table,
+                                    word_decisions)
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ren"], "bb": ["sch", "vor", "zan", "eut", "gli"]}
 
@@ -42,6 +43,15 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert all((found[i] >= 0.3) == bool(i % 2) for i, _ in asked)
 
 
+def test_insults_with_letters_between_share_subsequences():
+    def shared(one, other):
+        slots, marks = landmark_weights([one])
+        return word_decisions(cut_words([other]), weight_table(slots, marks[0]))[0]
+
+    # Made-up words; two letters are put between those of the first.
+    assert shared("abcd", "axbycd") > 0 and shared("abcd", "axxbcd") > 0 and shared("abcd", "efgh") == 0
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     pick = random.Random(3)
     texts = [made_text(pick, "bb", pick.randint(0, 40)) for _ in range(30)]
