@@ -29,7 +29,7 @@ def is_data_file(file_name: Column) -> Column:
              | file_name.startswith("~$"))
 
 
-def _stem(file_name: Column) -> Column:
+def file_stem(file_name: Column) -> Column:
     """File name up to its last dot (the whole name when it has none)."""
     return F.when(file_name.contains("."), F.regexp_extract(file_name, r"^(.*)\.[^.]*$", 1)
                   ).otherwise(file_name)
@@ -51,7 +51,7 @@ def packet_manifest(listing: DataFrame) -> DataFrame:
     """Data files per packet mapped to table names, with a clash flag when two
     kept files of a packet claim one table."""
     kept = latest_listing(listing.where(is_data_file(F.col("file_name"))))
-    named = kept.withColumn("table_name", _stem(F.col("file_name")))
+    named = kept.withColumn("table_name", file_stem(F.col("file_name")))
     clashes = (named.groupBy("packet_id", "table_name")
                .agg((F.count(F.lit(1)) > 1).alias("clash")))
     return (named.join(clashes, ["packet_id", "table_name"])
@@ -87,7 +87,7 @@ def missing_columns(listing: DataFrame, declared: DataFrame,
     ``declared`` holds ``(Table, Field)`` rows of one dictionary version.
     """
     files = (latest_listing(listing).where(F.col("header_line").isNotNull())
-             .withColumn("Table", _stem(F.col("file_name"))))
+             .withColumn("Table", file_stem(F.col("file_name"))))
     alias_map = F.create_map(*[F.lit(x) for kv in ALIASES.items() for x in kv])
     names = F.transform(header_fields(F.col("header_line")),
                         lambda s: F.coalesce(alias_map[s], s))

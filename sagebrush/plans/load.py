@@ -38,8 +38,8 @@ from sagebrush.operators.manifest import packet_arrival
 from sagebrush.operators.rowid import assign_ids
 from sagebrush.plans.params import DEFAULT_LOADED_AT, DEFAULT_LOADED_ON, utc_instant
 from sagebrush.session import ensure_checkpoint_dir, scratch_path
-from sagebrush.sources.tables import path_exists
-from sagebrush.zone import CHILD_TABLES, SURVEY_TABLES, RawZone
+from sagebrush.sources.tables import NO_RID_TABLES, path_exists
+from sagebrush.zone import SURVEY_TABLES, RawZone
 
 HEADER = "dataHeader"
 #: Sort key of child rows within a packet when row ids are assigned.
@@ -233,7 +233,7 @@ def run_load(load: SurveyLoad, target: str, loaded_at: str) -> DataFrame:
 
     def store(table: str) -> None:
         rows = loaded(table)
-        if table in CHILD_TABLES:
+        if table not in NO_RID_TABLES:
             rows = with_rids(rows, table, others(table), arrivals)
         write(rows, table)
         write(staged[table].where(F.col("_rej"))

@@ -9,7 +9,8 @@ survey tables to their data-dictionary names.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +61,25 @@ class RawZone:
 
     def layer(self, label: str) -> DataFrame:
         return self.table(POLYGON_LAYERS[label])
+
+
+@dataclass(frozen=True)
+class SuppliedZone(RawZone):
+    """A raw zone of which some tables are given as rows: ``surveys`` by dictionary name, which
+    may hold further tables than the folder, the file ``listing`` and the data dictionary."""
+
+    surveys: Mapping[str, DataFrame] = field(default_factory=dict)
+    listing: DataFrame | None = None
+    dictionary_rows: DataFrame | None = None
+
+    def survey(self, dictionary_name: str) -> DataFrame:
+        given = self.surveys.get(dictionary_name)
+        return super().survey(dictionary_name) if given is None else given
+
+    @property
+    def packet_files(self) -> DataFrame:
+        return super().packet_files if self.listing is None else self.listing
+
+    @property
+    def dictionary(self) -> DataFrame:
+        return super().dictionary if self.dictionary_rows is None else self.dictionary_rows
