@@ -42,6 +42,9 @@ from sagebrush.sources.tables import NO_RID_TABLES, path_exists
 from sagebrush.zone import SURVEY_TABLES, RawZone
 
 HEADER = "dataHeader"
+PROJECTS = "tblProject"
+#: Tables whose rows need a key of their own, but no plot header.
+ROOT_KEYS = {HEADER: I.KEY, PROJECTS: A.PROJECT_KEY}
 #: Sort key of child rows within a packet when row ids are assigned.
 RID_ORDER = {
     "dataLPI": ["PrimaryKey", "LineKey", "RecKey", "PointNbr", "PointLoc", "TopCanopy",
@@ -91,8 +94,8 @@ class SurveyLoad:
     def loaded(self, table: str) -> DataFrame:
         """Rows that load: clean, deduplicated, without orphans."""
         clean = self.assembled(table).clean
-        if table == HEADER:
-            return clean.where(F.col(I.KEY).isNotNull())
+        if table in ROOT_KEYS:
+            return clean.where(F.col(ROOT_KEYS[table]).isNotNull())
         return clean.join(self.header_keys, ["packet_id", I.KEY], "left_semi")
 
     def staged(self, table: str) -> DataFrame:
@@ -107,8 +110,8 @@ class SurveyLoad:
         groups = (a.typed.groupBy("packet_id", *a.columns, *extra, rejected.alias("_rej"),
                                   A.FAILURES, "_raw")
                   .agg(F.count(F.lit(1)).alias("_n")))
-        if table == HEADER:
-            return groups.withColumn("_orphan", F.col(I.KEY).isNull())
+        if table in ROOT_KEYS:
+            return groups.withColumn("_orphan", F.col(ROOT_KEYS[table]).isNull())
         keys = self.header_keys.withColumn("_known", F.lit(True))
         return (groups.join(keys, ["packet_id", I.KEY], "left")
                 .withColumn("_orphan", F.col("_known").isNull()).drop("_known"))
@@ -148,16 +151,40 @@ def read_stored(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def stored_rows(spark, target: str, table: str, folder: str | None = None) -> DataFrame | None:
+def set_schema(spark, target: str, table: str, fields: list[tuple[str, str]]) -> None:
+    """Let ``table`` have exactly ``fields`` (name and type) from now on, whatever its files
+    hold: further ones are null, others are not read.  No rows are written again."""
+    changes = read_stored(spark, f"{target}/_schemas")
+    number = 1 + (0 if changes is None else changes.agg(F.max("change_no")).first()[0])
+    rows = [(table, number, position, *field) for position, field in enumerate(fields)]
+    (spark.createDataFrame(rows, "table_name string, change_no bigint, position int, field string, type string")
+     .coalesce(1).write.mode("append").parquet(f"{target}/_schemas"))
+
+
+def schema_of(spark, target: str, table: str) -> list[tuple[str, str]] | None:
+    """The fields last given to :func:`set_schema`, or None."""
+    changes = read_stored(spark, f"{target}/_schemas")
+    if changes is None:
+        return None
+    rows = changes.where(F.col("table_name") == table).collect()  # a row per field and change
+    latest = max((r["change_no"] for r in rows), default=None)
+    return [(r["field"], r["type"]) for r in sorted(rows, key=lambda r: r["position"])
+            if r["change_no"] == latest] or None
+
+
+def stored_rows(spark, target: str, table: str, folder: str | None = None,
+                fields: list[tuple[str, str]] | None = None) -> DataFrame | None:
     """Rows of ``table`` under ``target`` that no later load replaced, or None before the
     first load has ended.  ``folder`` names another folder with the table's rows, such as
-    ``_quarantine/<table>``."""
+    ``_quarantine/<table>``.  ``fields`` reads these instead of the table's own."""
     loads = read_stored(spark, f"{target}/_loads")
     if loads is None or not path_exists(spark, f"{target}/{folder or table}"):
         return None
     live = (loads.where(F.col("table_name") == table).groupBy("packet_id")
             .agg(F.max_by("load_id", "load_no").alias("load_id")))
-    rows = spark.read.parquet(f"{target}/{folder or table}")
+    fields = fields or (None if folder else schema_of(spark, target, table))
+    reader = spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in fields)) if fields else spark.read
+    rows = reader.parquet(f"{target}/{folder or table}")
     same = rows["packet_id"].eqNullSafe(live["packet_id"]) & (rows["load_id"] == live["load_id"])
     return rows.join(live, same, "left_semi").drop("load_id")
 

@@ -39,12 +39,20 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def assert_same(df, root: str, sql: str) -> None:
+def _rounded(row: tuple) -> tuple:
+    return tuple(round(v, 9) + 0.0 if isinstance(v, float) else v for v in row)
+
+
+def assert_same(df, root: str, sql: str, exact: bool = True) -> None:
+    """Same columns and rows.  Sums of fractions depend on the order of their parts; for
+    those ``exact`` is false, and 9 decimals have to agree."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     d_rows = [tuple(_norm(x) for x in r) for r in d_rows]
+    if not exact:
+        s_rows, d_rows = map(_rounded, s_rows), map(_rounded, d_rows)
     cs, cd = Counter(s_rows), Counter(d_rows)
     only_s = list((cs - cd).elements())[:5]
     only_d = list((cd - cs).elements())[:5]
-    assert cs == cd, f"{len(s_rows)} vs {len(d_rows)} rows; spark only {only_s}; sql only {only_d}"
+    assert cs == cd, f"{cs.total()} vs {cd.total()} rows; spark only {only_s}; sql only {only_d}"
