@@ -63,15 +63,20 @@ def strip_control(c: Column) -> Column:
 def format_double(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, never in E notation.
 
-    ``1240.7``, ``-113.21875``, ``0.0``; null stays null.  Plain values use
-    the JVM's shortest representation; very large or very small magnitudes
-    go through an exact decimal and lose their trailing zeros.
+    ``1240.7``, ``-113.21875``, ``0.0``; null stays null.  The digits are the JVM's own; of
+    very large or very small values, which it writes as ``d.ddE-5``, the point is moved.
     """
     plain = c.cast("string")
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$", ".0")
-    return F.when(plain.contains("E"), via_decimal).otherwise(plain)
+    pattern = r"^-?(\d)\.(\d+)E(-?\d+)$"
+    digits = F.concat(F.regexp_extract(plain, pattern, 1),
+                      F.regexp_replace(F.regexp_extract(plain, pattern, 2), "0+$", ""))
+    exponent = F.regexp_extract(plain, pattern, 3).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    moved = F.concat(F.when(plain.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(plain.contains("E"), moved).otherwise(plain)
 
 
 def _sql_literal(s: str) -> str:

@@ -8,17 +8,19 @@ the greatest hash.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sagebrush.operators.assemble import ALIASES
 from sagebrush.operators.dictionary import TableSpec
 
 #: Loader-supplied fields a file may omit.
 OPTIONAL_FIELDS = ("ProjectKey", "DateLoadedInDb")
 
+#: Header names that stand for a declared field when files are checked for missing ones.
+HEADER_ALIASES = {"EcologicalSiteId": "EcologicalSiteID"}
+
 #: Survey tables a packet is expected to deliver.
 EXPECTED_TABLES = ("dataHeader", "dataLPI", "dataSoilStability", "geoIndicators", "dataGap")
 
@@ -81,14 +83,15 @@ def width_gate(listing: DataFrame, min_columns: int = 8) -> DataFrame:
 
 
 def missing_columns(listing: DataFrame, declared: DataFrame,
-                    optional: Sequence[str] = OPTIONAL_FIELDS) -> DataFrame:
+                    optional: Sequence[str] = OPTIONAL_FIELDS,
+                    aliases: Mapping[str, str] = HEADER_ALIASES) -> DataFrame:
     """Declared fields each delivered CSV file's header line lacks.
 
     ``declared`` holds ``(Table, Field)`` rows of one dictionary version.
     """
     files = (latest_listing(listing).where(F.col("header_line").isNotNull())
              .withColumn("Table", file_stem(F.col("file_name"))))
-    alias_map = F.create_map(*[F.lit(x) for kv in ALIASES.items() for x in kv])
+    alias_map = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
     names = F.transform(header_fields(F.col("header_line")),
                         lambda s: F.coalesce(alias_map[s], s))
     files = files.select("packet_id", "file_path", "Table", names.alias("_names"))

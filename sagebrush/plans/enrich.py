@@ -191,15 +191,15 @@ def enrich_indicators(spark: SparkSession, root: str, loaded_on: dt.date = DEFAU
     ``modis_values`` table.  Returns the stored indicator version."""
     load = SurveyLoad(RawZone(spark, root), loaded_on)
     target = target or scratch_path(spark, "enrich")
+    if path_exists(spark, f"{target}/modis_values"):
+        raise RuntimeError(f"{target}/modis_values already exists")
     enriched = enrich_loaded_indicators(load)
     path = write_new_version(enriched, f"{target}/geoIndicators")
     stored = spark.read.parquet(path)
     plots = stored.select("packet_id", "PrimaryKey").distinct().join(
         plot_points(load.zone.survey("dataHeader")), ["packet_id", "PrimaryKey"], "left")
     sampled = S.sample_raster(plots, load.zone.table("landcover_pixels"), LANDCOVER_GRID)
-    if not save_new_table(landcover_classes(sampled, load.zone.table("landcover_classes")),
-                          f"{target}/modis_values"):
-        raise RuntimeError(f"{target}/modis_values already exists")
+    save_new_table(landcover_classes(sampled, load.zone.table("landcover_classes")), f"{target}/modis_values")
     return stored
 
 

@@ -71,10 +71,7 @@ class SurveyLoad:
         return table_specs(self.zone.dictionary, self.version)
 
     def raw(self, table: str) -> DataFrame:
-        df = self.zone.survey(table)
-        if self.packets is not None:
-            df = df.join(self.packets.select("packet_id").distinct(), "packet_id", "left_semi")
-        return df
+        return self.zone.survey(table) if self.packets is None else self.zone.survey_of(table, self.packets)
 
     @cached_property
     def project_keys(self) -> DataFrame:

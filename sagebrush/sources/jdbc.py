@@ -23,7 +23,7 @@ def read_ranges(spark: SparkSession, url: str, table: str, column: str, partitio
     props = dict(properties or {})
     bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
                              properties=props).first()
-    lo, hi = bounds["lo"] or bounds["LO"], bounds["hi"] or bounds["HI"]
+    lo, hi = bounds
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,

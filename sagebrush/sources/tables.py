@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from sagebrush.functions.casts import to_date
+from sagebrush.functions.casts import ISO_DATE_PATTERN, US_DATE_PATTERN, to_date
 from sagebrush.functions.geometry import to_ewkt
 from sagebrush.functions.text import strip_plain
 from sagebrush.operators.dictionary import TableSpec
@@ -137,7 +137,8 @@ def restore_dictionary(backup: DataFrame, history_path: str) -> None:
     """Reload dictionary versions from a backup (workbook rows): names
     stripped at both ends, ``Uploaded`` parsed as a date (ISO or month-first;
     anything else null).  Each restored version replaces its partition."""
-    uploaded, _ = to_date(F.col("Uploaded"))
+    given = strip_plain(F.col("Uploaded"))
+    uploaded, _ = to_date(F.when(given.rlike(ISO_DATE_PATTERN) | given.rlike(US_DATE_PATTERN), given))
     rows = _history_rows(backup).select(
         "row_no", "Table", "Field", "DataType", F.col("Length").cast("bigint").alias("Length"),
         uploaded.alias("Uploaded"), "Version")
