@@ -9,6 +9,7 @@ lists of the pairs that this makes are extended.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 from collections import defaultdict
 
@@ -96,6 +97,8 @@ class WordEncoder:
 
     #: Words remembered; beyond it the memory is emptied, which changes no result.
     REMEMBERED = 1_000_000
+    #: Different words merged at once; each of their letters takes some 100 bytes meanwhile.
+    MERGED = 100_000
 
     def __init__(self, path: str):
         self.vocabulary = load_vocabulary(path)
@@ -109,6 +112,11 @@ class WordEncoder:
         for word in [word for word in new if word[0] == 255]:
             new.remove(word)
             self.known[word] = int(word[1:]).to_bytes(4, "little")
+        ordered = list(new)
+        for start in range(0, len(ordered), self.MERGED):
+            self._learn(ordered[start:start + self.MERGED])
+
+    def _learn(self, new: list[bytes]) -> None:
         parts = list(map(self.vocabulary.pieces, new))
         plain = [piece for pieces in parts for piece in pieces]
         if plain:
@@ -169,12 +177,37 @@ def decode_tokens(df: DataFrame, vocabulary: str) -> DataFrame:
     return map_batches(df.select(*kept), decode, f"{schema}, decoded string")
 
 
+@functools.lru_cache(maxsize=1)
+def _numerals(count: int) -> list[str]:
+    return list(map(str, range(count)))
+
+
+def recoded_digests(df: DataFrame, text: str, vocabulary: str, key: str) -> DataFrame:
+    """``key``, ``n_tokens`` and the SHA-256 digests of every ``text``'s ids (decimal, joined
+    by spaces) and of what they decode to.
+
+    Encoding, decoding and digests are one step, in which one text at a time is written out;
+    a null text counts as empty.  Repeated rows stay.
+    """
+    def recode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encoder = word_encoder(vocabulary)
+        tokens = encoder.vocabulary.tokens
+        numerals, rows = _numerals(len(tokens)), []
+        for data in encoder.encode(batch.column(1).to_pylist()):
+            ids = np.frombuffer(data, "<u4").tolist()
+            rows.append((len(ids), *(hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest()
+                                     for names in (numerals, tokens))))
+        columns = zip(*rows) if rows else [[]] * 3
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string())))],
+            ["key", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = df.schema[key].dataType.simpleString()
+    return map_batches(df.select(F.col(key), F.col(text)), recode,
+                       f"key {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string",
+                       rows=4000).withColumnRenamed("key", key)
+
+
 def encode_and_decode(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Per document: the number of tokens and SHA-256 digests of its ids (decimal,
-    joined by spaces) and of the decoded text."""
-    path = vocabulary or default_vocabulary()
-    encoded = encode_texts(read_table(spark, root, "documents"), "text", path, key="doc_id")
-    return decode_tokens(encoded, path).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Per document: the number of tokens and digests of its ids and of the decoded text."""
+    return recoded_digests(read_table(spark, root, "documents"), "text", vocabulary or default_vocabulary(), "doc_id")
