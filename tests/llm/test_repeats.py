@@ -33,10 +33,10 @@ def test_removes_what_a_count_of_all_windows_finds(spark, window):
             parts += pick.choice(passages) if pick.random() < 0.4 else [pick.choice(words) for _ in range(pick.randint(1, 40))]
         texts.append(pick.choice([" ", "\n", "\t \x0b"]).join(parts))
     texts += [None, "", " \n", texts[0], "z " * (3 * window), "one"]
-    # "spans" and "n_words" clash with names the operator uses.
-    df = spark.createDataFrame([(i, t, i, "s") for i, t in enumerate(texts)],
-                               "doc_id long, text string, n_words int, spans string").repartition(3)
-    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeats(df.drop("spans"), window).collect()}
+    # "spans", "row_key" and "n_words" clash with names the operator uses.
+    df = spark.createDataFrame([(i, t, i, "s", "k") for i, t in enumerate(texts)],
+                               "doc_id long, text string, n_words int, spans string, row_key string").repartition(3)
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeats(df, window).collect()}
     assert [found[i] for i in range(len(texts))] == plain(texts, window)
 
 
