@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from sagebrush.llm.batches import map_batches
+from sagebrush.session import materialize
 
 #: Notices by SPDX identifier.
 TEMPLATES = {
@@ -77,7 +78,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
                                            pa.array([cosine for _, cosine in found], pa.float64())],
                                           ["path", "license", "cosine"])
 
-    own = map_batches(files.select("path", "text"), match, "path string, license string, cosine double")
+    own = materialize(map_batches(files.select("path", "text"), match, "path string, license string, cosine double"),
+                      "own-licenses")
     parts = F.split("path", "/")
     directory = F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/")
     # One licence for each directory, the closest; the first name on a tie.
