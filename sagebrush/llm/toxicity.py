@@ -273,17 +273,21 @@ def _logistic(decisions: np.ndarray, toxic: np.ndarray, share: float) -> tuple[f
     return float(found[0]), float(found[1])
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on about :data:`TRAINING_DOCUMENTS` rows of ``labelled`` (``doc_id``,
-    ``text``, ``toxic`` 0 or 1), half of either label, chosen by a hash."""
-    labelled = labelled.where("text is not null and toxic in (0, 1)")
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on about :data:`TRAINING_DOCUMENTS` ``documents`` outside the held-out quarter,
+    half of either label (``toxic`` 0 or 1), chosen by a hash.
+
+    The sample is drawn from ``labels``, so only its texts are looked up."""
+    labelled = labels.select("doc_id", "toxic").where(~held_out("doc_id")).where("toxic in (0, 1)")
     many = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     spread = 1 << 30
     bound = F.lit(0)
     for label, count in many.items():
         bound = F.when(F.col("toxic") == label, int(min(1, TRAINING_DOCUMENTS / 2 / count) * spread)).otherwise(bound)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < bound)
-    rows = sorted((row["text"], row["toxic"]) for row in sample.select("text", "toxic").distinct().collect())
+    # The sample is as large as the parameter says, however many labels there are.
+    sampled = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+    rows = sorted((row["text"], row["toxic"]) for row in sampled.select("text", "toxic").distinct().collect())
     share = many.get(1, 0) / max(1, sum(many.values()))
     return fit([text for text, _ in rows], np.array([toxic for _, toxic in rows], int), share)
 
@@ -302,17 +306,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, key: str = "doc_i
             .withColumnRenamed("key", key))
 
 
-def labelled_for_training(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out quarter."""
-    return (documents.select("doc_id", "text").where(~held_out("doc_id"))
-            .join(labels.select("doc_id", "toxic"), "doc_id"))
-
-
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Score every document; ``predicted`` is 1 from ``threshold`` on.  A quarter of the
     documents is held out from training."""
     documents = read_table(spark, root, "documents")
-    model = train_toxicity(labelled_for_training(documents, read_table(spark, root, "labels")))
+    model = train_toxicity(documents, read_table(spark, root, "labels"))
     return score_toxicity(documents, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= threshold).cast("int").alias("predicted"))

@@ -37,7 +37,8 @@ def test_toxicity_tolerates_inserted_characters(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 2), i % 2) for i in range(300)] + [(900, None, 1), (901, "x", None)]
-    model = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
     asked = [(i, text(i % 2)) for i in range(60)] + [(61, "ka g.r.u.m.b.l.i.x lo"), (63, "s n o r f e l"), (62, None), (64, "")]
     found = {r.doc_id: r.toxicity for r in score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert all((found[i] >= 0.3) == bool(i % 2) for i, _ in asked)
