@@ -18,8 +18,7 @@ TOXIC_FROM = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    labelled = toxicity.labelled_for_training(docs, read_table(spark, sf_dir, "labels"))
-    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled))
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels")))
     return docs.join(scores.where(scores["toxicity"] >= TOXIC_FROM), "doc_id", "left_anti")
 
 
