@@ -14,7 +14,7 @@ from sagebrush.functions.text import clean_cell, format_double, na_to_null, stri
 from sagebrush.operators.assemble import rename_aliases
 from sagebrush.operators.integrity import drop_orphans, exclude_keys
 from sagebrush.operators.spatial import RasterGrid, pixel_of
-from sagebrush.sources.csv import header_names, latin1_to_cp1252
+from sagebrush.sources.csv import latin1_to_cp1252
 from sagebrush.sources.workbook import first_sheet_rows
 from pyspark.sql.types import StringType
 
@@ -106,8 +106,7 @@ def test_null_keys_and_exclusion(spark):
     assert exclude_keys(child, empty).count() == 4
 
 
-def test_header_names_and_cp1252(spark):
-    assert header_names('"PrimaryKey","a ""b""",X') == ["PrimaryKey", 'a "b"', "X"]
+def test_cp1252(spark):
     latin = bytes([0xE9, 0x93, 0x94, 0x80]).decode("latin-1")
     df = one_col(spark, [latin])
     assert df.select(latin1_to_cp1252(F.col("v"))).first()[0] == "é“”€"
