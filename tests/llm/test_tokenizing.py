@@ -1,5 +1,6 @@
 """Encoding, counting and packing against the tokenizers library."""
 
+import hashlib
 import random
 import zlib
 from collections import defaultdict
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sagebrush.llm.bpe import decode_tokens, encode_texts, word_encoder
+from sagebrush.llm.bpe import decode_tokens, encode_texts, recoded_digests, word_encoder
 from sagebrush.llm.packing import pack_texts, plan_places, plan_sequences
 from sagebrush.llm.token_counts import count_tokens, transducer, with_token_counts
 from sagebrush.llm.vocabulary import default_vocabulary
@@ -89,3 +90,16 @@ def test_packed_pieces_tile_their_sequences(spark, library):
         assert [(p.start, p.length, p.ids_crc32) for p in pieces] == [
             (s, len(ids[s:s + 64]), zlib.crc32(ids[s:s + 64].tobytes())) for s in range(0, len(ids), 64)]
     assert pack_texts(df.limit(0), capacity=64).count() == 0
+
+
+def test_digests_equal_the_library(spark, texts, library):
+    rows = [*enumerate([*texts[:300], "a" * 5000, "one", "one"]), (7, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = []
+    for i, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        written = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((i, len(ids), *(hashlib.sha256(w.encode()).hexdigest() for w in written)))
+    found = recoded_digests(df, "text", default_vocabulary(), "doc_id")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert recoded_digests(df.limit(0), "text", default_vocabulary(), "doc_id").collect() == []
