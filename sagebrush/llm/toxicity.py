@@ -1,23 +1,27 @@
-"""Toxicity by a string-kernel support vector machine.
-
-The kernel compares two strings by the subsequences of four letters that they
-share, where up to two letters may be skipped between any two at a discount, so insults
-with inserted or swapped characters stay close to the plain ones.  Everything but
-letters is dropped inside words, and words of single letters are joined.
-
-*Landmarks* are words of the training texts.  Nyström's method turns a word's kernel
-values with them into features, on which a linear support vector machine is trained.
-Labels belong to whole texts; the words that surely prefer toxic texts stand for these.
-Sentences and documents are as toxic as their most toxic word.  The decision is a
-weighted sum of kernel values with fixed strings, hence a sum of one weight per
-subsequence: scoring looks these weights up and never compares strings.  A word that
-occurs several times among the texts at hand is scored once.
+"""Toxicity by a string-kernel support vector machine, trained on labelled sentences.
+
+The kernel compares two words by the subsequences of five letters that they share (the
+start of a word counts as a letter), where up to two letters may be skipped in all, at a
+discount, so insults with inserted or swapped characters stay close to the plain ones.
+Everything but letters is dropped inside words, and words of single letters are joined.
+Words of fewer than four letters have no subsequence and are never insults.
+
+A sentence has the label of its text and is as toxic as its most toxic word, which is
+its *witness*.  Training starts with the words that surely prefer toxic texts as
+witnesses and then lets the machine choose them anew.  Nyström's method turns a word's
+kernel values with *landmarks*, words of the training texts, into features.  The
+decision is a weighted sum of kernel values with fixed strings, hence a sum of one
+weight per subsequence: scoring looks these weights up and never compares strings.
+
+Words that look like an insult also turn up by chance, so a text is scored by how many
+such words it has, and by their share of all.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,23 +31,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sagebrush.llm.batches import held_out, map_batches, read_table
 from sagebrush.llm.characters import SPACE, code_points, letter_table
 
+LETTERS, SKIPPED = 5, 2
 #: Offsets of a subsequence's letters, and its weight: half for each skipped letter.
-SUBSEQUENCES = [((0, *(int(at) for at in np.cumsum(steps))), 0.5 ** (sum(steps) - 3))
-                for steps in itertools.product((1, 2, 3), repeat=3)]
+SUBSEQUENCES = [((0, *(int(at) for at in np.cumsum(steps))), 0.5 ** (sum(steps) - LETTERS + 1))
+                for steps in itertools.product(range(1, SKIPPED + 2), repeat=LETTERS - 1)
+                if sum(steps) - LETTERS + 1 <= SKIPPED]
 REACH = max(offsets[-1] for offsets, _ in SUBSEQUENCES)
 #: Slots for the weights of subsequences.
 SLOTS = 1 << 24
-#: Landmarks: at most so many telling words, and as many harmless ones close to them.
-LANDMARKS = 200
-#: Harmless words to train on: those closest to the telling ones.
-HARMLESS = 20_000
-#: How surely a telling word prefers toxic texts, in standard deviations.
-SURE = 4.0
+#: Landmarks: so many of the most telling words, and as many of the most common harmless ones.
+LANDMARKS = 150
+#: A telling word's odds in toxic texts: their logarithm less two standard errors exceeds this.
+SURE = 0.8
+#: How much more all harmless words weigh in training than all witnesses.
+HARMLESS_WEIGHT = 60.0
+#: How often witnesses are chosen.
+CHOICES = 3
 #: Labelled documents to train on, half of either label.
 TRAINING_DOCUMENTS = 1600
+SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|[\n。！？]+")
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                         0xD6E8FEB86659FD93], np.uint64)
+                         0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 @dataclass
@@ -59,8 +68,13 @@ class Words:
         """The kernel's norm depends on a word's length only."""
         return 1 / np.sqrt(np.diff(np.append(self.starts, len(self.codes))) + 4).astype(np.float32)
 
-    def highest(self, decisions: np.ndarray) -> np.ndarray:
-        return np.maximum.reduceat(decisions, self.firsts) if len(self.firsts) else np.zeros(0)
+    def evidence(self, decisions: np.ndarray) -> np.ndarray:
+        """Of each text, how many words are toxic and their share, as logarithms."""
+        if not len(self.firsts):
+            return np.zeros((0, 2))
+        toxic = np.add.reduceat((decisions > 0).astype(float), self.firsts)
+        words = np.diff(np.append(self.firsts, len(self.starts)))
+        return np.column_stack([np.log1p(toxic), np.log((toxic + 0.1) / (words + 10))])
 
 
 def cut_words(texts: list[str]) -> Words:
@@ -77,8 +91,10 @@ def cut_words(texts: list[str]) -> Words:
     joins[1:-1] = space[1:-1] & single[:-2] & single[2:]
     codes, begins = codes[~joins], begins[~joins]
     space = codes == SPACE
-    space[:-1] &= begins[:-1] | (codes[1:] != SPACE)  # of several spaces the last
-    starts = np.flatnonzero(space)
+    starting = space & (begins | np.append(codes[1:] != SPACE, False))  # of several spaces the last
+    kept = starting | ~space
+    codes, begins, starting = codes[kept], begins[kept], starting[kept]
+    starts = np.flatnonzero(starting)
     return Words(codes, starts, np.searchsorted(starts, np.flatnonzero(begins)))
 
 
@@ -133,51 +149,43 @@ class ToxicityModel:
     slots: np.ndarray  # with a weight; the others weigh nothing
     weights: np.ndarray
     bias: float
-    slope: float  # of the logistic curve that turns decisions into scores
-    intercept: float
+    curve: np.ndarray  # of the logistic curve that turns evidence into scores; the last is its intercept
 
     @functools.cached_property
     def table(self) -> np.ndarray:
         return weight_table(self.slots, self.weights)
 
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        cut = cut_words(texts)
+        return cut.evidence(word_decisions(cut, self.table) + self.bias)
+
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """0 to 1 for each whole text; a null text scores as an empty one."""
-        cut = cut_words([text or "" for text in texts])
-        highest = cut.highest(word_decisions(cut, self.table)).astype(float) + self.bias
-        return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.intercept, -500, 500)))
+        found = self.evidence([text or "" for text in texts]) @ self.curve[:-1] + self.curve[-1]
+        return 1 / (1 + np.exp(-np.clip(found, -500, 500)))
 
 
-def train_machine(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-6) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps; as
-    harmless words are so many more in a text, these weigh forty times as much in all.  The last weight is the bias."""
-    inputs = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signs = np.where(labels, 1, -1).astype(np.float32)
-    balance = np.where(labels, 0.5 / max(1, labels.sum()), 20.0 / max(1, (~labels).sum())).astype(np.float32)
+def train_machine(inputs: np.ndarray, signs: np.ndarray, balance: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton steps.  The
+    last column of ``inputs`` is all ones, its weight the bias."""
     weights = np.zeros(inputs.shape[1])
     ridge = penalty * np.eye(len(weights))
     ridge[-1, -1] = 1e-9
-    for _ in range(12):
-        inside = signs * (inputs @ weights.astype(np.float32)) < 1
-        if not inside.any():
-            break
-        active, weighing = inputs[inside], balance[inside]
-        new = np.linalg.solve((active * weighing[:, None]).T @ active + ridge,
-                              active.T @ (weighing * signs[inside]))
+    for _ in range(15):
+        inside = np.flatnonzero(signs * (inputs @ weights.astype(np.float32)) < 1)
+        curve, slope = ridge.copy(), np.zeros(len(weights))
+        for at in range(0, len(inside), 10_000):  # a copy of few rows at a time
+            rows = inside[at:at + 10_000]
+            weighted = inputs[rows] * balance[rows, None]
+            curve += weighted.T @ inputs[rows]
+            slope += weighted.T @ signs[rows]
+        new = np.linalg.solve(curve, slope)
         if np.allclose(new, weights, atol=1e-4):
             break
         weights = new
     return weights
 
 
-def highest_decisions(texts: list[str], table: np.ndarray, at_once: int) -> np.ndarray:
-    """Each text's highest word, so many texts at a time."""
-    found = [np.zeros(0)]
-    for at in range(0, len(texts), at_once):
-        cut = cut_words(texts[at:at + at_once])
-        found.append(cut.highest(word_decisions(cut, table)))
-    return np.concatenate(found)
-
-
 def subsequence_counts(words: list[str], place: np.ndarray, width: int) -> np.ndarray:
     """Each word's weight in each of ``width`` subsequences, by ``place`` of their slots."""
     cut = cut_words(words)
@@ -190,65 +198,93 @@ def subsequence_counts(words: list[str], place: np.ndarray, width: int) -> np.nd
     return found.reshape(-1, width) * cut.scale()[cut.firsts][:, None]
 
 
-def _contexts(held: list[np.ndarray], words: int) -> np.ndarray:
-    """In how many pairs of neighbours each word occurs."""
-    counts = np.zeros(words, np.int64)
-    if held:
-        before, word, after = (np.concatenate([ids[at:len(ids) - 2 + at] for ids in held]) for at in range(3))
-        _, first = np.unique(before * _MULTIPLIERS[0] + word * _MULTIPLIERS[1] + after * _MULTIPLIERS[2],
-                             return_index=True)
-        counts += np.bincount(word[first].astype(np.int64), minlength=words)
-    counts[0] = 0
-    return counts
+class LabelledSentences:
+    """The different sentences of labelled texts, as numbers of their different words.
+    A sentence that several texts of one label share counts for the first of these only."""
+
+    def __init__(self, texts: list[str], toxic: np.ndarray):
+        first: dict[tuple[str, int], int] = {}
+        for i, text in enumerate(texts):
+            for sentence in SENTENCE_END.split(text.lower()):
+                first.setdefault((sentence.strip(), int(toxic[i])), i)
+        number: dict[str, int] = {"": 0}
+        held = [[0] + [number.setdefault("".join(filter(str.isalpha, word)), len(number))
+                       for word in sentence.split()] for sentence, _ in first]
+        lengths = [len(ids) for ids in held]
+        self.words = list(number)
+        self.word = np.concatenate([np.array(ids) for ids in held])
+        self.starts = np.cumsum([0, *lengths[:-1]])
+        self.sentence = np.repeat(np.arange(len(held)), lengths)
+        self.text = np.repeat(np.fromiter(first.values(), int), lengths)
+        self.toxic = np.repeat(np.array([label == 1 for _, label in first]), lengths)
+
+    def texts_with(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many texts each word is among the ``chosen`` places."""
+        pairs = np.unique(self.text[chosen] * len(self.words) + self.word[chosen])
+        counts = np.bincount(pairs % len(self.words), minlength=len(self.words))
+        counts[0] = 0
+        return counts
+
+    def witnesses(self, decisions: np.ndarray) -> np.ndarray:
+        """Places of the most toxic word of each toxic sentence, if the machine takes it for toxic."""
+        found = decisions[self.word]
+        highest = np.maximum.reduceat(found, self.starts)[self.sentence]
+        return self.toxic & (found == highest) & (found > 0)
 
 
 def fit(texts: list[str], toxic: np.ndarray, share: float) -> ToxicityModel:
     """Train on labelled documents; ``share`` is the share of toxic ones among all."""
+    nothing = np.zeros(0, int), np.zeros(0), -1.0
     if not len(toxic) or toxic.min() == toxic.max():  # one label only: nothing to tell apart
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), 0.0, 0.0, 5.0 if toxic.any() else -5.0)
-    number: dict[str, int] = {"": 0}
-    held = [np.array([0] + [number.setdefault("".join(filter(str.isalpha, word)), len(number))
-                            for word in text.lower().split()] + [0], np.uint64) for text in texts]
-    words = list(number)
-    # A word counts once between the same two neighbours, so copied passages count once.
-    ones, zeros = (_contexts([ids for ids, t in zip(held, toxic) if t == label], len(words)) for label in (1, 0))
-    half = ones.sum() / (ones.sum() + zeros.sum())
-    sure = (ones - half * (ones + zeros)) / np.sqrt(np.maximum(1, ones + zeros) * half * (1 - half))
+        return ToxicityModel(*nothing, np.array([0, 0, 5.0 if toxic.any() else -5.0]))
+    sentences = LabelledSentences(texts, toxic)
+    ones, zeros = sentences.texts_with(sentences.toxic), sentences.texts_with(~sentences.toxic)
+    odds = np.log((ones + 0.5) / (zeros + 0.5) * (toxic == 0).sum() / (toxic == 1).sum())
+    sure = odds - 2 * np.sqrt(1 / (ones + 0.5) + 1 / (zeros + 0.5))
     telling = [i for i in np.argsort(-sure, kind="stable")[:LANDMARKS].tolist() if sure[i] > SURE]
     if not telling:
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(*nothing, np.array([0, 0, np.log(share / (1 - share))]))
 
-    slots, marks = landmark_weights([words[i] for i in telling])
-    closeness = np.where(zeros > 0, highest_decisions(words, weight_table(slots, marks.sum(axis=0)), 20_000), -1)
-    near = np.argsort(-closeness, kind="stable")[:HARMLESS]
-    near = near[closeness[near] >= 0]
-    slots, marks = landmark_weights([words[i] for i in [*telling, *near[:20 * LANDMARKS:20]]])
-    place = np.full(SLOTS + 1, len(slots), np.int64)
-    place[slots] = np.arange(len(slots))
+    common = np.argsort(-zeros, kind="stable")[:LANDMARKS + len(telling)]
+    common = common[(zeros[common] > 0) & ~np.isin(common, telling)][:LANDMARKS]
+    slots, marks = landmark_weights([sentences.words[i] for i in [*telling, *common]])
     # Nyström: features are kernel values with the landmarks times the inverse root
     # of the landmarks' own kernel.
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     root = (vectors / np.sqrt(np.maximum(values, 1e-3 * values.max()))).astype(np.float32)
-
-    mapped = marks.T @ root
-
-    def features(chosen: np.ndarray) -> np.ndarray:
-        found = []
-        for at in range(0, len(chosen), 1000):
-            cut = cut_words([words[i] for i in chosen[at:at + 1000]])
-            values = np.zeros((len(cut.codes), mapped.shape[1]), np.float32)
-            for asked, weight in subsequence_slots(cut.codes):
-                hit = np.flatnonzero(place[asked] < len(slots))
-                values[hit] += np.float32(weight) * mapped[place[asked[hit]]]
-            found.append(np.add.reduceat(values, cut.starts[cut.firsts]) * cut.scale()[cut.firsts][:, None])
-        return np.concatenate(found)
-
-    machine = train_machine(np.concatenate([features(np.array(telling)), features(near)]),
-                            np.arange(len(telling) + len(near)) < len(telling))
-    weights, bias = marks.T @ (root @ machine[:-1]), float(machine[-1])
-    highest = highest_decisions(texts, weight_table(slots, weights), 50) + bias
-    slope, intercept = _logistic(highest, toxic, share)
-    return ToxicityModel(slots, weights, bias, slope, intercept)
+    features = word_features(sentences.words, slots, marks.T @ root)
+
+    witnesses = np.zeros(len(ones))
+    witnesses[telling] = ones[telling]
+    harmless = np.flatnonzero(zeros)
+    spread = HARMLESS_WEIGHT * np.sqrt(zeros[harmless]) / np.sqrt(zeros[harmless]).sum()
+    for _ in range(CHOICES):
+        chosen = np.flatnonzero(witnesses)
+        if not len(chosen):
+            break
+        machine = train_machine(features[np.append(chosen, harmless)],
+                                np.repeat(np.array([1, -1], np.float32), [len(chosen), len(harmless)]),
+                                np.append(witnesses[chosen] / witnesses.sum(), spread).astype(np.float32))
+        witnesses = sentences.texts_with(sentences.witnesses(features @ machine.astype(np.float32)))
+    model = ToxicityModel(slots, marks.T @ (root @ machine[:-1]), float(machine[-1]), np.zeros(3))
+    evidence = np.concatenate([model.evidence(texts[at:at + 50]) for at in range(0, len(texts), 50)])
+    model.curve = _logistic(evidence, toxic, share)
+    return model
+
+
+def word_features(words: list[str], slots: np.ndarray, mapped: np.ndarray) -> np.ndarray:
+    """A row per word: the sum of ``mapped`` over its subsequences, and a one."""
+    place = np.full(SLOTS + 1, len(slots), np.int32)
+    place[slots] = np.arange(len(slots))
+    found = np.ones((len(words), mapped.shape[1] + 1), np.float32)
+    for at in range(0, len(words), 2000):
+        cut = cut_words(words[at:at + 2000])
+        values = np.zeros((len(cut.codes), mapped.shape[1]), np.float32)
+        for asked, weight in subsequence_slots(cut.codes):
+            hit = np.flatnonzero(place[asked] < len(slots))
+            values[hit] += np.float32(weight) * mapped[place[asked[hit]]]
+        found[at:at + 2000, :-1] = np.add.reduceat(values, cut.starts[cut.firsts]) * cut.scale()[cut.firsts][:, None]
+    return found
 
 
 def landmark_weights(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -260,17 +296,18 @@ def landmark_weights(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return slots, subsequence_counts(landmarks, place, len(slots))
 
 
-def _logistic(decisions: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
-    """Slope and intercept of the chance of a toxic label given the decision."""
+def _logistic(evidence: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """The weights of the evidence, and an intercept, for the chance of a toxic label."""
     n1, n0 = (toxic == 1).sum(), (toxic == 0).sum()
     target = np.where(toxic == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     weight = np.where(toxic == 1, share / max(1, n1), (1 - share) / max(1, n0)) * len(toxic)
-    inputs, found = np.column_stack([decisions, np.ones(len(toxic))]), np.zeros(2)
+    inputs = np.column_stack([evidence, np.ones(len(toxic))])
+    found = np.zeros(inputs.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -30, 30)))
-        curve = (inputs * (weight * chance * (1 - chance))[:, None]).T @ inputs + 1e-4 * np.eye(2)
-        found = found + np.linalg.solve(curve, inputs.T @ (weight * (target - chance)) - 1e-4 * found)
-    return float(found[0]), float(found[1])
+        curve = (inputs * (weight * chance * (1 - chance))[:, None]).T @ inputs + 1e-2 * np.eye(len(found))
+        found = found + np.linalg.solve(curve, inputs.T @ (weight * (target - chance)) - 1e-2 * found)
+    return found
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -1,7 +1,9 @@
 """Language, toxicity and quality filters on small texts made up for the test."""
 
+import math
 import random
 from collections import Counter
+from itertools import combinations
 
 from sagebrush.llm.languages import identify_languages, learn_languages
 from sagebrush.llm.quality import Page, apply_rules
@@ -53,6 +55,44 @@ def test_insults_with_letters_between_share_subsequences():
     assert shared("abcd", "axbycd") > 0 and shared("abcd", "axxbcd") > 0 and shared("abcd", "efgh") == 0
 
 
+def test_kernel_equals_a_plain_count_of_common_subsequences():
+    def subsequences(word):  # five letters with at most two skipped, each of which halves the weight
+        found = Counter()
+        for places in combinations(range(len(word)), 5):
+            skipped = places[-1] - places[0] - 4
+            if skipped <= 2:
+                found["".join(word[place] for place in places)] += 0.5 ** skipped
+        return found
+
+    pick = random.Random(4)
+    for _ in range(40):
+        one, other = ("".join(pick.choices("abc", k=pick.randint(3, 12))) for _ in range(2))
+        left, right = subsequences(" " + one), subsequences(" " + other)
+        expected = (sum(left[key] * right[key] for key in left)
+                    / math.sqrt((len(one) + 5) * (len(other) + 5)))
+        found = 0.0
+        if left:
+            slots, marks = landmark_weights([one])
+            found = word_decisions(cut_words([other]), weight_table(slots, marks[0]))[0]
+        assert math.isclose(found, expected, rel_tol=1e-4, abs_tol=1e-6)
+
+
+def test_toxicity_of_odd_rows(spark):
+    texts = ["ka lo mi grumblix tu", "ka lo mi tu ren"]  # the insult is made up
+    pick = random.Random(7)
+    rows = [(i, f"{made_text(pick, 'aa', 9)} {texts[i % 2]}.", 1 - i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
+    long = "ka lo mi tu ren " * 20_000
+    odd = [(1, texts[0], 0.0, "x"), (1, texts[0], 0.0, "x"), (2, long, 0.0, None), (None, None, None, None)]
+    asked = spark.createDataFrame(odd, "doc_id long, text string, toxicity double, key string")
+    found = [(r.doc_id, r.toxicity >= 0.3) for r in score_toxicity(asked, model).collect()]
+    assert sorted(found, key=str) == [(1, True), (1, True), (2, False), (None, False)]
+    assert score_toxicity(asked.limit(0), model).count() == 0
+    nothing = train_toxicity(df.drop("toxic").limit(0), df.select("doc_id", "toxic").limit(0))
+    assert score_toxicity(asked, nothing).where("toxicity < 0.3").count() == 4
+
+
 def test_quality_measures_equal_a_plain_count(spark):
     pick = random.Random(3)
     texts = [made_text(pick, "bb", pick.randint(0, 40)) for _ in range(30)]
