@@ -11,8 +11,9 @@ Signatures are cut into bands.  In a band's bucket all members are compared with
 leader; those too far from it are compared with more leaders of their own in the next
 rounds.  Jaccard
 distance is a metric, so a member close to its leader and one far from it can only be
-similar if their distances to it differ by less than the threshold, and just these
-pairs are compared besides.  No bucket is ever expanded into all its pairs.
+similar if their distances to it differ by less than the threshold.  These pairs are
+compared last, and only where no other links have joined the two already.  No bucket is
+ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
         return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
                 .select("a", "b", (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance")))
 
-    links, leading = None, 1
+    near = F.col("distance") <= far + 1e-12
+    compared, leading = None, 1
     while not open_members.isEmpty():
         if leading == 1:  # a bucket may hold a third of all documents until its copies are out
             leaders = open_members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n"))
@@ -142,19 +144,27 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
         pairs = open_members.join(leaders, "band").where("id != a").withColumnRenamed("id", "b")
         measured = materialize(distances(pairs), "distances")
         placed = materialize(pairs.join(measured, ["a", "b"]), "placed")
-        outside = placed.where(F.col("distance") > far + 1e-12)
-        near = placed.where(F.col("distance") <= far + 1e-12)
-        border = (outside.select("band", "a", F.col("b").alias("other"), F.col("distance").alias("away"))
-                  .join(near, ["band", "a"]).where(F.col("away") - F.col("distance") <= far + 1e-12)
-                  .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")))
-        found = materialize(measured.select("a", "b", "distance").union(distances(border))
-                            .where(F.col("distance") <= far + 1e-12).select("a", "b"), "similar")
-        links = found if links is None else links.union(found)
-        settled = near.select("band", F.col("b").alias("id")).union(leaders.select("band", F.col("a").alias("id")))
-        left = outside.select("band", F.col("b").alias("id")).distinct().join(settled, ["band", "id"], "left_anti")
+        compared = placed if compared is None else compared.union(placed)
+        settled = placed.where(near).select("band", F.col("b").alias("id")).union(
+            leaders.select("band", F.col("a").alias("id")))
+        left = (placed.where(~near).select("band", F.col("b").alias("id")).distinct()
+                .join(settled, ["band", "id"], "left_anti"))
         open_members = materialize(left, "bucket-members")
         leading *= 8
-    return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    if compared is None:
+        return members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+
+    links = compared.where(near).select("a", "b").distinct()
+    classes = connected_components(links)
+    apart = compared.where(~near & (F.col("distance") <= 2 * far + 1e-12))
+    for end in ("a", "b"):
+        apart = (apart.join(classes.select(F.col("id").alias(end), F.col("component").alias(f"class_{end}")), end, "left")
+                 .withColumn(f"class_{end}", F.coalesce(f"class_{end}", end)))
+    border = (apart.where("class_a != class_b")
+              .select("band", "a", F.col("b").alias("other"), F.col("distance").alias("away"))
+              .join(compared.where(near), ["band", "a"]).where(F.col("away") - F.col("distance") <= far + 1e-12)
+              .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")))
+    return links.union(materialize(distances(border).where(near).select("a", "b"), "similar"))
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
