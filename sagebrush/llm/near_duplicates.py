@@ -123,7 +123,7 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
     open_members = materialize(members.join(crowded, "band", "left_semi").distinct(), "bucket-members")
     sets = materialize(shingle_sets(documents, key, open_members.select("id").distinct()), "shingles")
 
-    def distances(pairs: DataFrame) -> DataFrame:
+    def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
         common = F.size(F.array_intersect("of_a", "of_b"))
@@ -131,7 +131,7 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
                 .select("a", "b", (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance")))
 
     near = F.col("distance") <= far + 1e-12
-    compared, leading = None, 1
+    compared, leading, open_sets = None, 1, sets
     while not open_members.isEmpty():
         if leading == 1:  # a bucket may hold a third of all documents until its copies are out
             leaders = open_members.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n"))
@@ -142,7 +142,7 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
             leaders = leaders.select("band", F.col("id").alias("a"))
         leaders = materialize(leaders, "leaders")
         pairs = open_members.join(leaders, "band").where("id != a").withColumnRenamed("id", "b")
-        measured = materialize(distances(pairs), "distances")
+        measured = materialize(distances(pairs, open_sets), "distances")
         placed = materialize(pairs.join(measured, ["a", "b"]), "placed")
         compared = placed if compared is None else compared.union(placed)
         settled = placed.where(near).select("band", F.col("b").alias("id")).union(
@@ -150,6 +150,8 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
         left = (placed.where(~near).select("band", F.col("b").alias("id")).distinct()
                 .join(settled, ["band", "id"], "left_anti"))
         open_members = materialize(left, "bucket-members")
+        if leading == 1:  # far fewer are left, so later rounds move less
+            open_sets = materialize(sets.join(open_members.select("id").distinct(), "id", "left_semi"), "shingles")
         leading *= 8
     if compared is None:
         return members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
@@ -164,7 +166,7 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
               .select("band", "a", F.col("b").alias("other"), F.col("distance").alias("away"))
               .join(compared.where(near), ["band", "a"]).where(F.col("away") - F.col("distance") <= far + 1e-12)
               .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")))
-    return links.union(materialize(distances(border).where(near).select("a", "b"), "similar"))
+    return links.union(materialize(distances(border, sets).where(near).select("a", "b"), "similar"))
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
