@@ -44,3 +44,13 @@ def test_dedupe_combines_copies_before_the_shuffle(spark, sf001):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("HashAggregate" in line for line in lines[exchange + 1:])
     assert any("HashAggregate" in line for line in lines[:exchange])
+
+
+def test_typing_shuffles_no_rows_to_meet_packet_values(spark, sf001):
+    """Also where Spark takes the tables with one row per packet for large ones."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(cleaning.assemble_lpi(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
