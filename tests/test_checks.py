@@ -23,6 +23,12 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_only_rows_of_missing_keys_are_compared_for_repeats(spark, sf001):
+    plan = K.check_foreign_key(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [line for line in plan if "LeftSemi" in line]
+    assert len(joins) == 3 and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_rids_do_not_depend_on_partitioning(spark, sf001):
     from sagebrush.operators.rowid import assign_ids
     df = spark.range(0, 5000).selectExpr("id", "id % 7 AS g")
