@@ -16,6 +16,7 @@ from sagebrush.functions.casts import cast_cell, to_date
 from sagebrush.functions import geometry
 from sagebrush.functions.text import na_to_null, strip_control
 from sagebrush.operators import assemble as A
+from sagebrush.operators import integrity as I
 from sagebrush.operators.dictionary import CURRENT_VERSION, table_specs
 from sagebrush.plans.cell_sql import (TYPED_SQL, HEADERS_TYPED, INDICATORS_TYPED, LPI_TYPED,
                                       SOIL_TYPED, bigint, bit, bit_flags, date, double,
@@ -183,7 +184,7 @@ def reject_report(spark: SparkSession, root: str, loaded_on: dt.date = DEFAULT_L
 
 def dedupe_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw line-point rows (nulls equal, text exact)."""
-    return RawZone(spark, root).survey("dataLPI").dropDuplicates()
+    return I.dedupe_rows(RawZone(spark, root).survey("dataLPI"))
 
 
 def strip_control_chars(spark: SparkSession, root: str) -> DataFrame:

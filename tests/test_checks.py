@@ -1,5 +1,6 @@
 import pytest
 
+from sagebrush.operators import integrity
 from sagebrush.plans import checks as K
 from tests.compare import assert_same
 
@@ -29,6 +30,14 @@ def test_only_rows_of_missing_keys_are_compared_for_repeats(spark, sf001):
     assert len(joins) == 3 and all("BroadcastHashJoin" in line for line in joins)
 
 
+def test_repeats_are_found_in_all_ranges(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_PER_RANGE", 2)
+    rows = [(1, "a"), (1, "a "), (1, "a\u00a0"), (1, None), (None, None), (2, "b")]
+    found = integrity.dedupe_rows(spark.createDataFrame(rows * 3, "packet_id long, name string"))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+    assert integrity.dedupe_rows(found.where("false")).isEmpty()
+
+
 def test_rids_do_not_depend_on_partitioning(spark, sf001):
     from sagebrush.operators.rowid import assign_ids
     df = spark.range(0, 5000).selectExpr("id", "id % 7 AS g")

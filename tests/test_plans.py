@@ -3,6 +3,7 @@ evaluation in the typed paths, and scans that read only needed columns."""
 
 import pytest
 
+from sagebrush.operators import integrity
 from sagebrush.plans import checks, cleaning, enrich, manifest_jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -54,3 +55,12 @@ def test_typing_shuffles_no_rows_to_meet_packet_values(spark, sf001):
         assert "SortMergeJoin" not in plan_of(cleaning.assemble_lpi(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_whole_rows_move_once_to_be_deduplicated(spark, sf001, monkeypatch):
+    """No aggregate below the exchange: it would hold whole rows that hardly ever repeat."""
+    monkeypatch.setattr(integrity, "ROWS_PER_RANGE", 1000)
+    lines = plan_of(cleaning.dedupe_rows(spark, sf001)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 1 and "rangepartitioning" in lines[exchanges[0]]
+    assert not any("Aggregate" in line for line in lines[exchanges[0]:])
