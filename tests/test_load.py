@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sagebrush.operators import integrity
 from sagebrush.plans import load as load_plan
 from sagebrush.plans.load import SurveyLoad, load_ledger, run_load, stored_rows
 from sagebrush.zone import SURVEY_TABLES, RawZone
@@ -49,6 +50,24 @@ def test_reloading_some_packets_keeps_the_others(spark, sf001, scratch):
     assert lpi.select("rid").distinct().count() == lpi.count()
 
 
+def test_rows_move_once_to_their_plot(spark, sf001, monkeypatch):
+    """Also where the header keys are too many to be sent to every task."""
+    monkeypatch.setattr(integrity, "ROWS_PER_RANGE", 1000)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = SurveyLoad(RawZone(spark, sf001), dt.date(2024, 1, 1)).staged("dataLPI")
+        plan = staged._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line]
+    assert len(moved) == 1
+    # Above it rows are only compared, sorted and joined.
+    depth = plan[moved[0]].index("Exchange")
+    above = [line for line in plan[:moved[0]] if "Exchange" in line and line.index("Exchange") < depth]
+    assert not above
+
+
 class WithoutSoil(RawZone):
     """A delivery that has no soil rows."""
 
