@@ -102,6 +102,20 @@ def band_signatures(documents: DataFrame, key: str) -> DataFrame:
                        "id bigint, digest binary, bands array<bigint>", rows=500)
 
 
+def possible_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, and a few others.
+
+    Long rows so need no shuffle to drop most of them.  The ids set bits by their hash, eight
+    bits for each id but 8 MB at most; with more ids than that more other rows stay."""
+    chunks = min(2048, 1 + ids.count() * 8 // 32768)
+    bit = F.pmod(F.xxhash64("id"), F.lit(chunks * 32768))
+    chunk, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = ids.groupBy(chunk.alias("_chunk")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
+    return rows.join(F.broadcast(bits), chunk == F.col("_chunk")).where(is_set).drop("_chunk", "_bits")
+
+
 def shingle_sets(documents: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """``id`` and the distinct ``shingles`` of the documents in ``ids``."""
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,24 +125,32 @@ def shingle_sets(documents: DataFrame, key: str, ids: DataFrame) -> DataFrame:
             [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))],
             ["id", "shingles"])
 
-    wanted = documents.select(F.col(key).cast("long").alias("id"), "text").join(ids, "id", "left_semi")
+    texts = documents.select(F.col(key).cast("long").alias("id"), "text")
+    wanted = possible_rows(texts, ids).join(ids, "id", "left_semi")
     return map_batches(wanted, collect, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
 
 
+def led_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each member ``b`` with a leader ``a`` of its buckets: one row for all ``bands`` they share."""
+    return (members.join(leaders, "band").where("id != a").groupBy("a", F.col("id").alias("b"))
+            .agg(F.collect_list("band").alias("bands")))
+
+
 def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of similar documents that link all that share a bucket;
     ``members`` has ``band`` and ``id``."""
     far = 1 - threshold
     crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     open_members = materialize(members.join(crowded, "band", "left_semi").distinct(), "bucket-members")
-    sets = materialize(shingle_sets(documents, key, open_members.select("id").distinct()), "shingles")
+    ids = materialize(open_members.select("id").distinct(), "open-ids")
+    sets = materialize(shingle_sets(documents, key, ids), "shingles")
 
     def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
-                .select("a", "b", (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance")))
+        return (pairs.join(left, "a").join(right, "b")
+                .select(*pairs.columns, (1 - common / (F.size("of_a") + F.size("of_b") - common)).alias("distance")))
 
     near = F.col("distance") <= far + 1e-12
     compared, leading, open_sets = None, 1, sets
@@ -141,14 +163,12 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
             leaders = open_members.withColumn("place", place).where(F.col("place") <= leading)
             leaders = leaders.select("band", F.col("id").alias("a"))
         leaders = materialize(leaders, "leaders")
-        pairs = open_members.join(leaders, "band").where("id != a").withColumnRenamed("id", "b")
-        measured = materialize(distances(pairs, open_sets), "distances")
-        placed = materialize(pairs.join(measured, ["a", "b"]), "placed")
+        placed = materialize(distances(led_pairs(open_members, leaders), open_sets), "distances")
         compared = placed if compared is None else compared.union(placed)
-        settled = placed.where(near).select("band", F.col("b").alias("id")).union(
-            leaders.select("band", F.col("a").alias("id")))
-        left = (placed.where(~near).select("band", F.col("b").alias("id")).distinct()
-                .join(settled, ["band", "id"], "left_anti"))
+        bands = [F.flatten(F.collect_list(F.when(where, F.col("bands")))) for where in (~near, near)]
+        left = (placed.groupBy(F.col("b").alias("id")).agg(F.array_except(*bands).alias("bands"))
+                .select(F.explode("bands").alias("band"), "id")
+                .join(leaders.withColumnRenamed("a", "id"), ["band", "id"], "left_anti"))
         open_members = materialize(left, "bucket-members")
         if leading == 1:  # far fewer are left, so later rounds move less
             open_sets = materialize(sets.join(open_members.select("id").distinct(), "id", "left_semi"), "shingles")
@@ -163,9 +183,10 @@ def similar_pairs(members: DataFrame, documents: DataFrame, key: str, threshold:
         apart = (apart.join(classes.select(F.col("id").alias(end), F.col("component").alias(f"class_{end}")), end, "left")
                  .withColumn(f"class_{end}", F.coalesce(f"class_{end}", end)))
     border = (apart.where("class_a != class_b")
-              .select("band", "a", F.col("b").alias("other"), F.col("distance").alias("away"))
-              .join(compared.where(near), ["band", "a"]).where(F.col("away") - F.col("distance") <= far + 1e-12)
-              .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")))
+              .select("a", F.col("bands").alias("met"), F.col("b").alias("other"), F.col("distance").alias("away"))
+              .join(compared.where(near), "a")
+              .where(F.arrays_overlap("met", "bands") & (F.col("away") - F.col("distance") <= far + 1e-12))
+              .select(F.least("other", "b").alias("a"), F.greatest("other", "b").alias("b")).distinct())
     return links.union(materialize(distances(border, sets).where(near).select("a", "b"), "similar"))
 
 

@@ -5,7 +5,8 @@ import random
 import numpy as np
 
 from sagebrush.llm.components import connected_components
-from sagebrush.llm.near_duplicates import near_duplicate_classes, signatures, weighted_shingles
+from sagebrush.llm.near_duplicates import (led_pairs, near_duplicate_classes, possible_rows, signatures,
+                                            weighted_shingles)
 
 
 def plain_classes(texts, threshold=0.8):
@@ -61,3 +62,18 @@ def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (205, 201)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 205: 201, 201: 201}
+
+
+def test_a_pair_is_compared_once_for_all_its_buckets(spark):
+    members = spark.createDataFrame([(band, i) for band in range(32) for i in range(5)], "band long, id long")
+    leaders = spark.createDataFrame([(band, 0) for band in range(32)], "band long, a long")
+    rows = led_pairs(members, leaders).collect()
+    assert sorted((r.a, r.b, sorted(r.bands)) for r in rows) == [(0, b, list(range(32))) for b in range(1, 5)]
+
+
+def test_most_other_rows_are_dropped_before_they_move(spark):
+    rows = spark.range(-50_000, 50_000)
+    ids = rows.where("id % 10 = 0")
+    found = possible_rows(rows, ids)
+    assert found.where("id % 10 = 0").count() == 10_000
+    assert found.count() < 30_000
